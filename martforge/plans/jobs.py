@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.plans import audits, bronze, reports, silver, suites
 from martforge.plans.context import Pipeline
+from martforge.sources import fx
 
 
 # Silver layer
@@ -89,3 +91,160 @@ def fct_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def fct_shipping_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
     return Pipeline(spark, landing_dir).fct_shipping_performance
+
+
+# Reports
+def daily_global_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.daily_global_sales(Pipeline(spark, landing_dir).silver_orders)
+
+
+def region_monthly_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.region_monthly_performance(Pipeline(spark, landing_dir).silver_orders)
+
+
+def canada_delivery_delays(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.canada_delivery_delays(Pipeline(spark, landing_dir).silver_orders)
+
+
+def weekly_return_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    run = Pipeline(spark, landing_dir)
+    return reports.weekly_return_rate(run.silver_returns, run.silver_orders)
+
+
+def revenue_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.revenue_rollup(Pipeline(spark, landing_dir).silver_orders)
+
+
+def top_customers_by_market(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.top_customers_by_market(Pipeline(spark, landing_dir).silver_orders)
+
+
+def shipping_mode_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.shipping_mode_performance(Pipeline(spark, landing_dir).fct_shipping_performance)
+
+
+def refunds_by_reason(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.refunds_by_reason(Pipeline(spark, landing_dir).fct_returns)
+
+
+def complaint_resolution_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.complaint_resolution_rate(Pipeline(spark, landing_dir).stg_customer_complaints)
+
+
+def price_tier_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.price_tier_revenue(Pipeline(spark, landing_dir).silver_orders)
+
+
+def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(Pipeline(spark, landing_dir).silver_orders)
+
+
+def repeat_purchase_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.repeat_purchase_gaps(Pipeline(spark, landing_dir).silver_orders)
+
+
+def rfm_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    run = Pipeline(spark, landing_dir)
+    return reports.rfm_scores(run.silver_orders, run.as_of)
+
+
+def store_count_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.store_count_by_region(Pipeline(spark, landing_dir).dim_stores)
+
+
+def currency_exposure_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.currency_exposure_monthly(Pipeline(spark, landing_dir).silver_orders)
+
+
+def approx_distinct_customers_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.approx_distinct_customers_daily(Pipeline(spark, landing_dir).order_lines)
+
+
+def approx_delay_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.approx_delay_quantiles(Pipeline(spark, landing_dir).stg_shipping)
+
+
+# Audits
+def dedup_row_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    run = Pipeline(spark, landing_dir)
+    tables = {entity: (run.landing(table), key) for entity, table, key in silver.ENTITY_KEYS}
+    return audits.dedup_row_audit(tables)
+
+
+def orphan_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    run = Pipeline(spark, landing_dir)
+    return audits.orphan_returns(run.silver_returns, run.stg_orders)
+
+
+def complaining_customer_value(spark: SparkSession, landing_dir: str) -> DataFrame:
+    run = Pipeline(spark, landing_dir)
+    return audits.complaining_customer_value(run.silver_complaints, run.silver_orders)
+
+
+def customer_key_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.customer_key_conflicts(Pipeline(spark, landing_dir).stg_customers)
+
+
+def duplicate_export_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.duplicate_export_lines(Pipeline(spark, landing_dir).order_lines)
+
+
+def line_grain_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.line_grain_revenue(Pipeline(spark, landing_dir).order_lines)
+
+
+def customer_address_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audits.customer_address_changes(Pipeline(spark, landing_dir).silver_orders)
+
+
+def fx_rate_fallback(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rates a run would apply on the run day and the days either side of it."""
+    run = Pipeline(spark, landing_dir)
+    return audits.fx_rate_fallback(run.fx_rate_docs, audits.neighbour_days(run.as_of.date()))
+
+
+def fx_rate_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return fx.rate_history(Pipeline(spark, landing_dir).fx_rate_docs)
+
+
+def column_name_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+    run = Pipeline(spark, landing_dir)
+    tables = {table: run.landing(table) for _entity, table in bronze.BRONZE_ENTITIES}
+    return bronze.column_name_map(spark, tables)
+
+
+# Quality suites
+def _suite(spark: SparkSession, landing_dir: str, suite: str) -> DataFrame:
+    table, _checks = suites.SUITES[suite]
+    return suites.suite_report(suite, Pipeline(spark, landing_dir).landing(table))
+
+
+def suite_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _suite(spark, landing_dir, "orders")
+
+
+def suite_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _suite(spark, landing_dir, "returns")
+
+
+def suite_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _suite(spark, landing_dir, "complaints")
+
+
+def suite_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _suite(spark, landing_dir, "stores")
+
+
+def _landing_for_gate(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    run = Pipeline(spark, landing_dir)
+    return {table: run.landing(table) for table, _checks in suites.SUITES.values()}
+
+
+def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The gate's report over the landing tables, one row per check, without raising."""
+    return suites.gate_report(_landing_for_gate(spark, landing_dir))
+
+
+def quality_gate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Evaluate the four suites; raise ``QualityGateFailed`` naming every failed suite."""
+    return suites.run_gate(_landing_for_gate(spark, landing_dir))
