@@ -21,7 +21,11 @@ def as_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
+def text_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df`` as text under its own name."""
+    return [as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields]
+
+
 def stringify_columns(df: DataFrame) -> DataFrame:
     """Cast every column to text under its own name, in one projection."""
-    return df.select(*[as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
-                       for f in df.schema.fields])
+    return df.select(*text_columns(df))

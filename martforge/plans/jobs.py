@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.plans import audits, bronze, reports, silver, suites
+from martforge.plans import audits, batch, bronze, reports, silver, suites
 from martforge.plans.context import Pipeline
+from martforge.session import new_run_dir
 from martforge.sources import fx
 
 
@@ -248,3 +249,36 @@ def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Evaluate the four suites; raise ``QualityGateFailed`` naming every failed suite."""
     return suites.run_gate(_landing_for_gate(spark, landing_dir))
+
+
+# Jobs that write tables under the session's storage folder
+def bronze_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Land the four source tables as Bronze tables with cleaned column names."""
+    return batch.bronze_tables(spark, landing_dir, new_run_dir(spark, "bronze_load"))
+
+
+def raw_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Copy the four Silver tables into all-text RAW tables; rows per RAW table."""
+    return batch.raw_load(spark, landing_dir, new_run_dir(spark, "raw_load"))
+
+
+def landing_extract(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Extract returns, complaints and stores as header CSV landing files."""
+    return batch.landing_extract(spark, landing_dir, new_run_dir(spark, "landing_extract"))
+
+
+def fx_rates_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Keep one filtered rate document per run day, partitioned by run day."""
+    run = Pipeline(spark, landing_dir)
+    return batch.fx_rates_ingest(spark, run.fx_rate_docs, new_run_dir(spark, "fx_rates"))
+
+
+def nightly_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The whole daily batch; raises when the quality gate fails."""
+    return batch.run_nightly_batch(spark, landing_dir, new_run_dir(spark, "nightly_batch"))
+
+
+def nightly_batch_report_only(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The whole daily batch with the quality gate recording its report without stopping."""
+    return batch.run_nightly_batch(spark, landing_dir, new_run_dir(spark, "nightly_batch"),
+                                   enforce_gate=False)

@@ -54,8 +54,8 @@ CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "email", "customer
                     "city", "state", "country", "zipcode")
 
 
-def customer_projection(raw_orders: DataFrame) -> DataFrame:
-    """The nine customer columns of each order, before making them distinct."""
+def customer_projection(raw_orders: DataFrame, *carry: str) -> DataFrame:
+    """The nine customer columns of each order (plus ``carry``), before making them distinct."""
     return raw_orders.select(
         F.col("order_customer_id").alias("customer_id"),
         F.col("customer_fname").alias("first_name"),
@@ -65,7 +65,8 @@ def customer_projection(raw_orders: DataFrame) -> DataFrame:
         F.col("customer_city").alias("city"),
         F.col("customer_state").alias("state"),
         F.col("customer_country").alias("country"),
-        F.col("customer_zipcode").alias("zipcode"))
+        F.col("customer_zipcode").alias("zipcode"),
+        *carry)
 
 
 def stg_customers(raw_orders: DataFrame) -> DataFrame:
@@ -77,12 +78,14 @@ PRODUCT_COLUMNS = ("product_id", "product_name", "category_name", "department_na
                    "product_price", "product_status")
 
 
-def product_projection(raw_orders: DataFrame) -> DataFrame:
+def product_projection(raw_orders: DataFrame, *carry: str) -> DataFrame:
+    """The six product columns of each order (plus ``carry``), before making them distinct."""
     return raw_orders.select(
         F.col("product_card_id").alias("product_id"),
         "product_name", "category_name", "department_name",
         to_double("product_price").alias("product_price"),
-        F.col("product_status").alias("product_status"))
+        F.col("product_status").alias("product_status"),
+        *carry)
 
 
 def stg_products(raw_orders: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def write_daily_documents(documents: DataFrame, path: str) -> None:
     Dynamic partition overwrite replaces only the days being written, so a
     rerun of one day leaves every other day untouched.
     """
-    (documents.write
+    # One task per day writes that day's single document file.
+    (documents.repartition("run_date").write
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite")
      .partitionBy("run_date")
