@@ -107,3 +107,22 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str,
                      .join(existing, "__k", "left_anti")
                      .drop("__k"))
     return target.unionByName(new_rows.select(*target.columns))
+
+
+def append_if_absent(spark, path: str, incoming: DataFrame, key: str, order_by: list[str]) -> int:
+    """Append to the table at ``path`` the first incoming row of every key it lacks.
+
+    Only new keys are written (an append); existing rows are never rewritten,
+    so running the same insert again appends nothing. Returns rows appended.
+    """
+    target = spark.read.parquet(path)
+    fresh = keep_first(incoming, [key], order_by)
+    existing = target.select(F.struct(F.col(key)).alias("__k")).distinct()
+    new_rows = (fresh.withColumn("__k", F.struct(F.col(key)))
+                     .join(existing, "__k", "left_anti")
+                     .select(*target.columns))
+    staged = new_rows.checkpoint() if spark.sparkContext.getCheckpointDir() else new_rows
+    count = staged.count()
+    if count:
+        staged.write.mode("append").parquet(path)
+    return count

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.plans import audits, batch, bronze, reports, silver, suites
+from martforge.plans import audits, batch, bronze, reports, risk_model, silver, suites
 from martforge.plans.context import Pipeline
 from martforge.session import new_run_dir
 from martforge.sources import fx
@@ -282,3 +282,8 @@ def nightly_batch_report_only(spark: SparkSession, landing_dir: str) -> DataFram
     """The whole daily batch with the quality gate recording its report without stopping."""
     return batch.run_nightly_batch(spark, landing_dir, new_run_dir(spark, "nightly_batch"),
                                    enforce_gate=False)
+
+
+def late_delivery_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Late-delivery probability for held-out orders from a model trained on the rest."""
+    return risk_model.late_delivery_risk(Pipeline(spark, landing_dir).silver_orders)
