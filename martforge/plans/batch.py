@@ -18,6 +18,7 @@ from martforge.operators.quality import QualityGateFailed, failed_suites
 from martforge.plans import marts, silver, staging, suites
 from martforge.plans.bronze import BRONZE_ENTITIES, load_summary, write_bronze
 from martforge.plans.context import resolve_run_time
+from martforge.phases import run_phase
 from martforge.plans.raw import RAW_TABLES, load_raw_tables
 from martforge.plans.snapshots import (CUSTOMER_CHECK_COLUMNS, PRODUCT_CHECK_COLUMNS,
                                        customer_snapshot_input, extend_snapshot,
@@ -25,11 +26,10 @@ from martforge.plans.snapshots import (CUSTOMER_CHECK_COLUMNS, PRODUCT_CHECK_COL
 from martforge.sources import fx
 from martforge.sources.csv import extract_summary, write_csv
 from martforge.sources.landing import read_landing
-from martforge.sources.tables import read_table, write_overwrite
+from martforge.sources.tables import read_table, write_counted, write_overwrite
 
 log = logging.getLogger(__name__)
 
-
 def landing_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
     names = [table for _entity, table in BRONZE_ENTITIES] + ["fx_rate_docs"]
     return {name: read_landing(spark, landing_dir, name) for name in names}
@@ -55,12 +55,10 @@ def silver_tables(spark: SparkSession, bronze_root: str, fx_rate_docs: DataFrame
         "complaints": silver.silver_complaints(bronze("complaints"), as_of),
         "stores": silver.silver_stores(bronze("stores"), as_of),
     }
-    counts = {}
-    for entity, df in built.items():
-        path = f"{silver_root}/{entity}"
-        write_overwrite(df, path)
-        counts[entity] = spark.read.parquet(path).count()
-        log.info("Silver %s: %d rows", entity, counts[entity])
+    counts = run_phase({entity: (lambda df=df, entity=entity: write_counted(df, f"{silver_root}/{entity}"))
+                        for entity, df in built.items()})
+    for entity, rows in counts.items():
+        log.info("Silver %s: %d rows", entity, rows)
     return counts
 
 
@@ -103,38 +101,39 @@ def run_nightly_batch(spark: SparkSession, landing_dir: str, warehouse: str,
         "stg_store_regions": staging.stg_store_regions(raw["RAW_STORE_REGIONS"]),
         "stg_exchange_rates": staging.stg_exchange_rates(raw["RAW_ORDERS"]),
     }
-    published: list[tuple[str, int]] = []
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-        published.append((name, spark.table(name).count()))
-
     silver_orders = read_table(spark, f"{warehouse}/silver/orders")
-    for name, incoming, key, checks in (
-            ("customer_snapshot", customer_snapshot_input(silver_orders), "customer_id",
-             CUSTOMER_CHECK_COLUMNS),
-            ("product_snapshot", product_snapshot_input(silver_orders), "product_id",
-             PRODUCT_CHECK_COLUMNS)):
-        snapshot = extend_snapshot(spark, f"{warehouse}/snapshots/{name}", incoming, key, checks, as_of)
-        published.append((name, snapshot.count()))
+
+    def snapshot(name: str, incoming: DataFrame, key: str, checks: list[str]) -> int:
+        return extend_snapshot(spark, f"{warehouse}/snapshots/{name}", incoming, key, checks, as_of).count()
+
+    counted = run_phase({
+        **{name: (lambda name=name: spark.table(name).count()) for name in views},
+        "customer_snapshot": lambda: snapshot("customer_snapshot", customer_snapshot_input(silver_orders),
+                                              "customer_id", CUSTOMER_CHECK_COLUMNS),
+        "product_snapshot": lambda: snapshot("product_snapshot", product_snapshot_input(silver_orders),
+                                             "product_id", PRODUCT_CHECK_COLUMNS),
+    })
+    published: list[tuple[str, int]] = list(counted.items())
 
     stg = {name: spark.table(name) for name in views}
-    dim_customers = marts.dim_customers(stg["stg_customers"], stg["stg_orders"])
     tables = {
-        "dim_customers": dim_customers,
+        "dim_customers": marts.dim_customers(stg["stg_customers"], stg["stg_orders"]),
         "dim_products": marts.dim_products(stg["stg_products"]),
         "dim_stores": marts.dim_stores(stg["stg_store_regions"], as_of),
         "dim_dates": marts.dim_dates(spark),
-        "fct_orders": None,
         "fct_returns": marts.fct_returns(stg["stg_order_returns"], stg["stg_orders"]),
         "fct_shipping_performance": marts.fct_shipping_performance(stg["stg_shipping"]),
     }
-    for name, df in tables.items():
-        path = f"{warehouse}/analytics/{name}"
-        if name == "fct_orders":
-            # Built from the published customer dimension rather than recomputing it.
-            df = marts.fct_orders(stg["stg_orders"], read_table(spark, f"{warehouse}/analytics/dim_customers"))
-        write_overwrite(df, path)
-        published.append((name, spark.read.parquet(path).count()))
+    written = run_phase({name: (lambda df=df, name=name: write_counted(df, f"{warehouse}/analytics/{name}"))
+                         for name, df in tables.items()})
+    # The order fact reads the published customer dimension instead of recomputing it.
+    fct_orders = marts.fct_orders(stg["stg_orders"], read_table(spark, f"{warehouse}/analytics/dim_customers"))
+    written["fct_orders"] = write_counted(fct_orders, f"{warehouse}/analytics/fct_orders")
+    order = ["dim_customers", "dim_products", "dim_stores", "dim_dates", "fct_orders", "fct_returns",
+             "fct_shipping_performance"]
+    published += [(name, written[name]) for name in order]
     return rows_table(spark, published)
 
 

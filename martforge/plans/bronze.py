@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from martforge.functions.names import clean_column_name, clean_column_names, collisions
-from martforge.sources.tables import write_overwrite
+from martforge.phases import run_phase
+from martforge.sources.tables import write_counted
 
 # Entity name and landing table of each Bronze table.
 BRONZE_ENTITIES = (
@@ -24,19 +25,13 @@ def bronze(landing: DataFrame) -> DataFrame:
 def write_bronze(tables: dict[str, DataFrame], root: str) -> list[tuple[str, int, list[str]]]:
     """Write each entity's Bronze table under ``root``, replacing earlier ones.
 
-    Returns (entity, rows written, cleaned column names) per entity. The row
-    count comes from the written table, read back, not from a second pass over
-    the source.
+    Returns (entity, rows written, cleaned column names) per entity; rows are
+    counted while they are written.
     """
-    spark = next(iter(tables.values())).sparkSession
-    written = []
-    for entity, landing in tables.items():
-        table = bronze(landing)
-        path = f"{root}/{entity}"
-        write_overwrite(table, path)
-        rows = spark.read.parquet(path).count()
-        written.append((entity, rows, table.columns))
-    return written
+    cleaned = {entity: bronze(landing) for entity, landing in tables.items()}
+    rows = run_phase({entity: (lambda t=table, e=entity: write_counted(t, f"{root}/{e}"))
+                      for entity, table in cleaned.items()})
+    return [(entity, rows[entity], table.columns) for entity, table in cleaned.items()]
 
 
 def load_summary(spark: SparkSession, written: list[tuple[str, int, list[str]]]) -> DataFrame:

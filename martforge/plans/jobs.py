@@ -286,4 +286,5 @@ def nightly_batch_report_only(spark: SparkSession, landing_dir: str) -> DataFram
 
 def late_delivery_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Late-delivery probability for held-out orders from a model trained on the rest."""
-    return risk_model.late_delivery_risk(Pipeline(spark, landing_dir).silver_orders)
+    return risk_model.late_delivery_risk(Pipeline(spark, landing_dir).silver_orders,
+                                         new_run_dir(spark, "risk_model"))

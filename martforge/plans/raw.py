@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from martforge.functions.text import stringify_columns
-from martforge.sources.tables import read_table, write_overwrite
+from martforge.phases import run_phase
+from martforge.sources.tables import read_table, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +36,14 @@ def load_raw_tables(spark: SparkSession, silver_root: str, raw_root: str,
     truncate-and-load of a warehouse table; ``sources.jdbc.truncate_load``
     does the same against a database. Returns (table_name, rows) per table.
     """
+    silvers = {table: read_table(spark, f"{silver_root}/{entity}", fmt) for entity, table in RAW_TABLES}
+    counts = run_phase({table: (lambda s=silver, t=table: write_counted(raw_copy(s), f"{raw_root}/{t}", fmt))
+                        for table, silver in silvers.items()})
     results = []
-    for entity, table in RAW_TABLES:
-        silver = read_table(spark, f"{silver_root}/{entity}", fmt)
-        path = f"{raw_root}/{table}"
-        write_overwrite(raw_copy(silver), path, fmt)
-        rows = spark.read.format(fmt).load(path).count()
-        if rows == 0:
+    for _entity, table in RAW_TABLES:
+        if counts[table] == 0:
             log.warning("RAW table %s was loaded with zero rows", table)
-        results.append((table, rows))
+        results.append((table, counts[table]))
     schema = T.StructType([T.StructField("table_name", T.StringType(), False),
                            T.StructField("rows", T.LongType(), False)])
     return spark.createDataFrame(results, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from martforge.functions.dates import days_between, month_start, parse_order_time, week_start
 from martforge.functions.flags import price_tier
-from martforge.operators.ranking import count_strictly_below
+from martforge.operators.ranking import count_strictly_below_many
 from martforge.operators.sequence import with_previous
 
 
@@ -223,9 +223,8 @@ def rfm_scores(silver_orders: DataFrame, as_of: datetime) -> DataFrame:
                             F.floor(days_between(as_of_ts, F.col("__last"))).cast("long").alias("recency_days"),
                             "frequency", "monetary")
                     .withColumn("__neg_recency", -F.col("recency_days")))
-    ranked = count_strictly_below(per_customer, "__neg_recency", "__r_worse")
-    ranked = count_strictly_below(ranked, "frequency", "__f_worse")
-    ranked = count_strictly_below(ranked, "monetary", "__m_worse")
+    ranked = count_strictly_below_many(per_customer, "customer_id", {
+        "__neg_recency": "__r_worse", "frequency": "__f_worse", "monetary": "__m_worse"})
     total = per_customer.agg(F.count(F.lit(1)).alias("__n"))
     scored = ranked.crossJoin(F.broadcast(total))
     n = F.col("__n")

@@ -59,9 +59,20 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
         F.col("prediction").cast("long").alias("predicted_late"))
 
 
-def late_delivery_risk(silver_orders: DataFrame) -> DataFrame:
-    """Train on four fifths of the orders and score the held-out fifth."""
-    model = train(silver_orders)
+def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
+    """Store the fitted model and return the stored copy.
+
+    The stored copy carries no training summary, which would otherwise tie
+    the model to the session that fitted it when its scoring functions are
+    shipped to executors.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def late_delivery_risk(silver_orders: DataFrame, model_path: str) -> DataFrame:
+    """Train on four fifths of the orders, store the model and score the held-out fifth."""
+    model = save_and_reload(train(silver_orders), model_path)
     holdout = model_frame(silver_orders).where(F.col("holdout"))
     return score(model, holdout)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
 class EmptyLocation(FileNotFoundError):
@@ -31,3 +33,16 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
+                  partition_by: list[str] | None = None) -> int:
+    """Replace the table at ``path`` and return the rows written.
+
+    The count is observed while the rows are written, in the write's final
+    stage, so it costs no second pass and each task is counted once.
+    """
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    write_overwrite(observed, path, fmt, partition_by)
+    return int(observation.get["rows"])

@@ -39,7 +39,7 @@ def test_report_only_run_publishes_and_rerun_changes_nothing(spark):
 
 def test_risk_model_scores_held_out_orders(spark):
     silver = Pipeline(spark, data_dir("sf0.01"), AS_OF).silver_orders
-    scored = risk_model.late_delivery_risk(silver)
+    scored = risk_model.late_delivery_risk(silver, os.path.join(tempfile.mkdtemp(prefix="run-"), "model"))
     stats = risk_model.holdout_accuracy(scored).first()
     assert stats["scored"] > 0
     assert stats["accuracy"] >= stats["majority_rate"] - 0.02
