@@ -288,3 +288,12 @@ def late_delivery_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame
     """Late-delivery probability for held-out orders from a model trained on the rest."""
     return risk_model.late_delivery_risk(Pipeline(spark, landing_dir).silver_orders,
                                          new_run_dir(spark, "risk_model"))
+
+
+def category_return_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    run = Pipeline(spark, landing_dir)
+    return reports.category_return_rate(run.silver_orders, run.silver_returns)
+
+
+def late_delivery_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.late_delivery_by_region(Pipeline(spark, landing_dir).silver_orders)

@@ -286,3 +286,36 @@ def approx_delay_quantiles(stg_shipping: DataFrame, accuracy: int = 10_000) -> D
                     F.col("__q")[0].cast("long").alias("p50"),
                     F.col("__q")[1].cast("long").alias("p90"),
                     F.col("__q")[2].cast("long").alias("p99")))
+
+
+def category_return_rate(silver_orders: DataFrame, silver_returns: DataFrame) -> DataFrame:
+    """Orders, returned orders, return rate and refunds per product category.
+
+    A return counts for the order whose id equals its order id exactly; an
+    order returned several times counts once among returned orders, while all
+    of its refunds are summed. Returns matching no order are left out.
+    """
+    orders = silver_orders.select(F.col("order_id").cast("string").alias("order_key"), "category_name")
+    refunds = (silver_returns.where(F.col("order_id").isNotNull())
+               .groupBy(F.col("order_id").alias("order_key"))
+               .agg(F.sum("refund_amount").alias("refunds")))
+    joined = orders.join(refunds, "order_key", "left")
+    return (joined.groupBy("category_name")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count("refunds").alias("returned_orders"),
+                 F.sum("refunds").alias("refund_total"))
+            .select("category_name", "orders", "returned_orders",
+                    _ratio(F.col("returned_orders"), F.col("orders")).alias("return_rate"),
+                    "refund_total"))
+
+
+def late_delivery_by_region(silver_orders: DataFrame) -> DataFrame:
+    """Late-delivery share and mean shipping delay per order region and shipping mode."""
+    delay = F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")
+    return (silver_orders.groupBy("order_region", "shipping_mode")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(F.col("late_delivery_risk") == 1).alias("late_orders"),
+                 F.avg(delay).alias("avg_delay_days"))
+            .select("order_region", "shipping_mode", "orders", "late_orders",
+                    _ratio(F.col("late_orders"), F.col("orders")).alias("late_share"),
+                    "avg_delay_days"))
