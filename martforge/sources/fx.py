@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from martforge.schemas import RATE_DOCUMENT
 
@@ -91,3 +92,23 @@ def write_daily_documents(documents: DataFrame, path: str) -> None:
      .mode("overwrite")
      .partitionBy("run_date")
      .json(path))
+
+
+def stored_run_day_rates(spark: SparkSession, path: str, run_day: date,
+                         currencies: tuple[str, ...] = CONVERTED_CURRENCIES) -> DataFrame:
+    """The run day's rates read from the per-day document store; constants when it is absent.
+
+    Only the run day's partition is read. A store or day that does not exist
+    gives the fallback rates rather than an error, as a missing file does.
+    """
+    schema = T.StructType(RATE_DOCUMENT.fields + [T.StructField("run_date", T.DateType(), True)])
+    try:
+        day = (spark.read.schema(schema).json(path)
+               .where(F.col("run_date") == F.lit(run_day))
+               .select(F.col("run_date"), F.lit("stored").alias("file_name"),
+                       F.to_json(F.struct("base", "date", "rates")).alias("payload")))
+        # Resolving the plan now surfaces a missing path here.
+        _ = day.columns
+    except AnalysisException:
+        day = spark.createDataFrame([], "run_date date, file_name string, payload string")
+    return run_day_rates(day, run_day, currencies)

@@ -95,3 +95,15 @@ def test_read_table_rejects_empty_location(spark):
     empty = tempfile.mkdtemp(prefix="run-")
     with pytest.raises(EmptyLocation):
         read_table(spark, empty)
+
+
+def test_stored_rates_fall_back_when_the_day_or_store_is_missing(spark):
+    fx = spark.read.parquet(f"{data_dir('sf0.01')}/fx_rate_docs.parquet")
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "rates")
+    write_daily_documents(filtered_documents(fx), target)
+    from martforge.sources.fx import stored_run_day_rates
+    stored = stored_run_day_rates(spark, target, date(2024, 2, 1)).first()
+    direct = run_day_rates(fx, date(2024, 2, 1)).first()
+    assert stored["rate_eur"] == direct["rate_eur"] and not stored["fallback_eur"]
+    missing = stored_run_day_rates(spark, os.path.join(target, "absent"), date(2024, 2, 1)).first()
+    assert (missing["rate_usd"], missing["rate_gbp"], missing["rate_eur"]) == (1.0, 0.79, 0.92)
