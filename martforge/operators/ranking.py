@@ -12,6 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_BUCKETS = 64
+# Distinct values per bucket the within-bucket windows are sized for.
+VALUES_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+
+def bucket_count(distinct_values: int) -> int:
+    """Buckets so that each holds about ``VALUES_PER_BUCKET`` distinct values."""
+    needed = -(-distinct_values // VALUES_PER_BUCKET)
+    return max(DEFAULT_BUCKETS, min(MAX_BUCKETS, needed))
 
 
 def count_strictly_below(df: DataFrame, value: str, out: str,
@@ -43,13 +52,14 @@ def count_strictly_below(df: DataFrame, value: str, out: str,
 
 
 def count_strictly_below_many(df: DataFrame, key: str, values: dict[str, str],
-                              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                              buckets: int | None = None) -> DataFrame:
     """``count_strictly_below`` for several value columns in one pass.
 
     The values are stacked into (measure, value) pairs so a single histogram,
     a single set of quantile boundaries per measure and a single join serve
     every measure; the counts are pivoted back per ``key``, which must be
-    unique in ``df``.
+    unique in ``df``. Without ``buckets``, their number follows an approximate
+    count of distinct values, so no window task grows with the data.
     """
     # A struct key lets a NULL key match itself in the joins below.
     stacked = df.select(
@@ -59,6 +69,10 @@ def count_strictly_below_many(df: DataFrame, key: str, values: dict[str, str],
     ).select("__key", F.col("__p.m").alias("__m"), F.col("__p.v").alias("__v"))
     hist = (stacked.where(F.col("__v").isNotNull())
             .groupBy("__m", "__v").agg(F.count(F.lit(1)).alias("__n")))
+    if buckets is None:
+        widest = (stacked.groupBy("__m").agg(F.approx_count_distinct("__v").alias("__d"))
+                  .agg(F.max("__d")).first()[0])
+        buckets = bucket_count(widest or 0)
     probs = [i / buckets for i in range(1, buckets)]
     # One row per measure: safe to broadcast.
     bounds = hist.groupBy("__m").agg(F.percentile_approx("__v", probs, 10_000).alias("__bounds"))

@@ -103,3 +103,16 @@ def test_count_strictly_below_is_exact(spark):
     for i, v in enumerate(values):
         expected = None if v is None else sum(1 for w in values if w is not None and w < v)
         assert got[i] == expected
+
+
+def test_count_strictly_below_many_matches_single(spark):
+    rows = [(i, float(i % 7), (i * 3) % 5, None if i % 11 == 0 else float(i % 4)) for i in range(60)]
+    rows.append((None, 2.0, 1, 1.0))
+    df = spark.createDataFrame(rows, "id long, a double, b long, c double")
+    from martforge.operators.ranking import count_strictly_below_many
+    got = {r["id"]: (r["ra"], r["rb"], r["rc"]) for r in
+           count_strictly_below_many(df, "id", {"a": "ra", "b": "rb", "c": "rc"}).collect()}
+    for i, a, b, c in rows:
+        expect = (sum(1 for r in rows if r[1] < a), sum(1 for r in rows if r[2] < b),
+                  None if c is None else sum(1 for r in rows if r[3] is not None and r[3] < c))
+        assert got[i] == expect
