@@ -26,7 +26,7 @@ from martforge.plans.snapshots import (CUSTOMER_CHECK_COLUMNS, PRODUCT_CHECK_COL
 from martforge.sources import fx
 from martforge.sources.csv import extract_summary, write_csv
 from martforge.sources.landing import read_landing
-from martforge.sources.tables import read_table, write_counted, write_overwrite
+from martforge.sources.tables import observe_rows, read_table, write_counted, write_overwrite
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +44,31 @@ def bronze_tables(spark: SparkSession, landing_dir: str, warehouse: str) -> Data
 
 
 def silver_tables(spark: SparkSession, bronze_root: str, fx_rate_docs: DataFrame,
-                  silver_root: str, as_of: datetime) -> dict[str, int]:
-    """Build the four Silver tables from Bronze and replace them; returns rows per entity."""
-    def bronze(entity: str) -> DataFrame:
-        return read_table(spark, f"{bronze_root}/{entity}")
+                  silver_root: str, as_of: datetime) -> dict[str, tuple[int, int]]:
+    """Build the four Silver tables from Bronze and replace them.
 
+    Returns, per entity, the rows before and after deduplication; both are
+    counted during the write itself. The count after is exact; the count
+    before is taken ahead of the shuffle, where a retried stage could add to
+    it, so it serves the run log (``dedup_row_audit`` gives exact figures).
+    """
+    observed = {}
+    for entity, _table, _key in silver.ENTITY_KEYS:
+        observed[entity] = observe_rows(read_table(spark, f"{bronze_root}/{entity}"))
+    source = {entity: frame for entity, (frame, _obs) in observed.items()}
     built = {
-        "orders": silver.silver_orders(bronze("orders"), fx_rate_docs, as_of),
-        "returns": silver.silver_returns(bronze("returns"), as_of),
-        "complaints": silver.silver_complaints(bronze("complaints"), as_of),
-        "stores": silver.silver_stores(bronze("stores"), as_of),
+        "orders": silver.silver_orders(source["orders"], fx_rate_docs, as_of),
+        "returns": silver.silver_returns(source["returns"], as_of),
+        "complaints": silver.silver_complaints(source["complaints"], as_of),
+        "stores": silver.silver_stores(source["stores"], as_of),
     }
-    counts = run_phase({entity: (lambda df=df, entity=entity: write_counted(df, f"{silver_root}/{entity}"))
-                        for entity, df in built.items()})
-    for entity, rows in counts.items():
-        log.info("Silver %s: %d rows", entity, rows)
+    after = run_phase({entity: (lambda df=df, entity=entity: write_counted(df, f"{silver_root}/{entity}"))
+                       for entity, df in built.items()})
+    counts = {}
+    for entity, rows in after.items():
+        before = int(observed[entity][1].get["rows"])
+        counts[entity] = (before, rows)
+        log.info("Silver %s: %d rows before deduplication, %d after", entity, before, rows)
     return counts
 
 

@@ -46,3 +46,9 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     write_overwrite(observed, path, fmt, partition_by)
     return int(observation.get["rows"])
+
+
+def observe_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter attached; read the count after an action that consumes it."""
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
