@@ -7,7 +7,7 @@ jobs that write tables do so under ``martforge.session.storage_root``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martforge.plans import audits, batch, bronze, reports, risk_model, silver, suites
 from martforge.plans.context import Pipeline
@@ -104,7 +104,11 @@ def region_monthly_performance(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def canada_delivery_delays(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.canada_delivery_delays(Pipeline(spark, landing_dir).silver_orders)
+    """Weekly Canadian late share; only orders with a Canadian line are deduplicated."""
+    run = Pipeline(spark, landing_dir)
+    candidates = silver.orders_with_any_line(bronze.bronze(run.order_lines),
+                                             F.col("order_country") == F.lit("Canada"))
+    return reports.canada_delivery_delays(silver.silver_orders(candidates, run.fx_rate_docs, run.as_of))
 
 
 def weekly_return_rate(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -50,6 +50,22 @@ def silver_orders(bronze_orders: DataFrame, fx_rate_docs: DataFrame, as_of: date
                     F.lit(iso_text(as_of)).alias("processed_at")))
 
 
+def orders_with_any_line(bronze_orders: DataFrame, predicate) -> DataFrame:
+    """All lines of the orders that have at least one line matching ``predicate``.
+
+    An order's first line is one of its lines, so a report that keeps only
+    Silver orders whose first line matches ``predicate`` gets the same rows
+    from ``silver_orders`` over this subset as over every line, while the
+    deduplication shuffles only the candidate orders. The predicate reaches
+    the Parquet scan; the candidate keys are a semi-join (a NULL order id
+    matches itself).
+    """
+    keys = (bronze_orders.where(predicate)
+            .select(F.struct(F.col("order_id")).alias("__k")).distinct())
+    return (bronze_orders.withColumn("__k", F.struct(F.col("order_id")))
+            .join(keys, "__k", "left_semi").drop("__k"))
+
+
 def silver_returns(bronze_returns: DataFrame, as_of: datetime) -> DataFrame:
     """First row per return id with the refund as a double and the return's age in days."""
     first = keep_first(bronze_returns, ["return_id"], SOURCE_ORDER)

@@ -116,3 +116,33 @@ def test_count_strictly_below_many_matches_single(spark):
         expect = (sum(1 for r in rows if r[1] < a), sum(1 for r in rows if r[2] < b),
                   None if c is None else sum(1 for r in rows if r[3] is not None and r[3] < c))
         assert got[i] == expect
+
+
+def test_order_fact_repeats_orders_of_customers_with_two_rows(spark):
+    from martforge.plans.marts import dim_customers, fct_orders
+    from martforge.plans.staging import stg_customers, stg_orders
+    from martforge.schemas import ORDER_LINES
+    base = {f.name: None for f in ORDER_LINES.fields}
+
+    def line(order_id, customer, city, value):
+        row = dict(base, order_id=str(order_id), order_customer_id=customer, customer_city=city,
+                   sales=str(value), order_value_usd=str(value), order_date_dateorders="1/2/2024 3:04",
+                   order_month="1", order_quarter="1", order_year="2024", is_weekend="False",
+                   processed_at="2024-02-01T06:00:00")
+        return row
+
+    # Made-up all-text rows: customer 7 was seen at two addresses, customer 8 at one.
+    raw_rows = [line(1, "7", "Oslo", 10.0), line(2, "7", "Rome", 20.0), line(3, "8", "Lima", 5.0),
+                line(4, None, "Kyiv", 1.0)]
+    cols = list(base) + ["order_value_usd", "order_value_gbp", "order_value_eur", "order_month",
+                         "order_quarter", "order_year", "is_weekend", "processed_at", "order_date"]
+    schema = ", ".join(f"`{c}` string" for c in dict.fromkeys(cols))
+    raw = spark.createDataFrame([tuple(r.get(c) for c in dict.fromkeys(cols)) for r in raw_rows], schema)
+    orders = stg_orders(raw)
+    dim = dim_customers(stg_customers(raw), orders)
+    stats = {(r["customer_id"], r["city"]): (r["total_orders"], r["lifetime_value_usd"]) for r in dim.collect()}
+    assert stats[("7", "Oslo")] == (2, 30.0) and stats[("7", "Rome")] == (2, 30.0)
+    assert stats[(None, "Kyiv")] == (0, None)
+    fact = fct_orders(orders, dim)
+    per_order = {r["order_id"]: r["n"] for r in fact.groupBy("order_id").count().withColumnRenamed("count", "n").collect()}
+    assert per_order == {"1": 2, "2": 2, "3": 1, "4": 1}
