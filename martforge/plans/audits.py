@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, functions as F
 
 from martforge.operators.dedup import dedup_counts
+from martforge.operators.joins import left_join_outside_nulls
 from martforge.operators.sequence import with_previous
 from martforge.plans.staging import CUSTOMER_COLUMNS
 from martforge.sources.fx import CONVERTED_CURRENCIES, run_day_rates
@@ -38,8 +39,8 @@ def orphan_returns(silver_returns: DataFrame, stg_orders: DataFrame) -> DataFram
     and the ids that only match once padding is removed.
     """
     order_ids = stg_orders.select(F.col("order_id").alias("__oid")).where(F.col("__oid").isNotNull()).distinct()
-    joined = silver_returns.select("return_id", "order_id").join(
-        order_ids, F.trim(F.col("order_id")) == F.col("__oid"), "left")
+    joined = left_join_outside_nulls(silver_returns.select("return_id", "order_id"), order_ids,
+                                     F.col("order_id"), F.trim(F.col("order_id")) == F.col("__oid"))
     exact = F.col("__oid").isNotNull() & (F.col("order_id") == F.col("__oid"))
     cause = (F.when(F.col("order_id").isNull(), F.lit("null_id"))
              .when(F.col("__oid").isNotNull(), F.lit("padded"))

@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
+from martforge.operators.joins import frequent_keys
 from martforge.operators.quality import QualityGateFailed, failed_suites
 from martforge.plans import marts, silver, staging, suites
 from martforge.plans.bronze import BRONZE_ENTITIES, load_summary, write_bronze
@@ -139,7 +140,8 @@ def run_nightly_batch(spark: SparkSession, landing_dir: str, warehouse: str,
     written = run_phase({name: (lambda df=df, name=name: write_counted(df, f"{warehouse}/analytics/{name}"))
                          for name, df in tables.items()})
     # The order fact reads the published customer dimension instead of recomputing it.
-    fct_orders = marts.fct_orders(stg["stg_orders"], read_table(spark, f"{warehouse}/analytics/dim_customers"))
+    hot = [str(k) for k in frequent_keys(landing["order_lines"], "order_customer_id")]
+    fct_orders = marts.fct_orders(stg["stg_orders"], read_table(spark, f"{warehouse}/analytics/dim_customers"), hot)
     written["fct_orders"] = write_counted(fct_orders, f"{warehouse}/analytics/fct_orders")
     order = ["dim_customers", "dim_products", "dim_stores", "dim_dates", "fct_orders", "fct_returns",
              "fct_shipping_performance"]

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from martforge.operators.joins import frequent_keys
 from martforge.plans import marts, silver, staging
 from martforge.plans.bronze import bronze
 from martforge.plans.raw import raw_copy
@@ -166,9 +167,14 @@ class Pipeline:
     def dim_dates(self) -> DataFrame:
         return marts.dim_dates(self.spark)
 
+    @cached_property
+    def hot_customers(self) -> list[str]:
+        """Customer ids that may hold a large share of the order lines (one narrow scan)."""
+        return [str(k) for k in frequent_keys(self.order_lines, "order_customer_id")]
+
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return marts.fct_orders(self.stg_orders, self.dim_customers)
+        return marts.fct_orders(self.stg_orders, self.dim_customers, self.hot_customers)
 
     @cached_property
     def fct_returns(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from martforge.functions.dates import calendar_attributes, calendar_years_between
 from martforge.functions.flags import is_on_time, price_tier
 from martforge.functions.values import refund_rate_pct
+from martforge.operators.joins import left_join_outside_nulls, salted_left_join
 from martforge.plans.staging import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 
 # The calendar the date dimension covers by default: ten years of days.
@@ -69,17 +70,22 @@ FCT_ORDER_COLUMNS = (
 )
 
 
-def fct_orders(stg_orders: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
+def fct_orders(stg_orders: DataFrame, dim_customers_df: DataFrame,
+               hot_customers: list[str] | None = None) -> DataFrame:
     """Each order with its customer's segment and lifetime value.
 
-    An order whose customer has two dimension rows appears twice. The
-    dimension side is customer-grain; adaptive execution broadcasts it when
-    its measured size is under the broadcast threshold, and otherwise splits
-    the shared account's skewed partition of the order side.
+    An order whose customer has two dimension rows appears twice. Customers
+    in ``hot_customers`` (such as a shared account placing a large share of
+    the orders) are split across several tasks by salting; the rest joins
+    normally, broadcast by adaptive execution when the dimension is small.
+    Orders without a customer id skip the join instead of piling into one
+    partition.
     """
-    customers = dim_customers_df.select("customer_id", "customer_segment", "lifetime_value_usd")
-    return (stg_orders.join(customers, "customer_id", "left")
-            .select(*FCT_ORDER_COLUMNS, "customer_segment", "lifetime_value_usd"))
+    customers = dim_customers_df.select(F.col("customer_id").alias("__cid"), "customer_segment",
+                                        "lifetime_value_usd")
+    joined = salted_left_join(stg_orders, customers, "customer_id", "__cid", hot_customers or [],
+                              F.xxhash64(F.col("order_id")))
+    return joined.select(*FCT_ORDER_COLUMNS, "customer_segment", "lifetime_value_usd")
 
 
 def fct_returns(stg_order_returns: DataFrame, stg_orders: DataFrame) -> DataFrame:
@@ -87,7 +93,8 @@ def fct_returns(stg_order_returns: DataFrame, stg_orders: DataFrame) -> DataFram
     orders = stg_orders.select(
         F.col("order_id").alias("o_order_id"), "customer_id", "order_value_usd",
         "order_country", "order_region")
-    joined = stg_order_returns.join(orders, stg_order_returns["order_id"] == orders["o_order_id"], "left")
+    joined = left_join_outside_nulls(stg_order_returns, orders, F.col("order_id"),
+                                     F.col("order_id") == F.col("o_order_id"))
     return joined.select(
         "return_id", "order_id", "return_date", "return_reason", "refund_amount", "days_to_return",
         "customer_id", "order_value_usd", "order_country", "order_region",

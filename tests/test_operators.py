@@ -146,3 +146,16 @@ def test_order_fact_repeats_orders_of_customers_with_two_rows(spark):
     fact = fct_orders(orders, dim)
     per_order = {r["order_id"]: r["n"] for r in fact.groupBy("order_id").count().withColumnRenamed("count", "n").collect()}
     assert per_order == {"1": 2, "2": 2, "3": 1, "4": 1}
+
+
+def test_frequent_keys_and_salted_join_equal_plain_join(spark):
+    from martforge.operators.joins import frequent_keys, salted_left_join
+    rows = [(i, 1 if i % 3 == 0 else i % 50, float(i)) for i in range(3000)] + [(9999, None, 1.0)]
+    left = spark.createDataFrame(rows, "id long, k long, v double")
+    right = spark.createDataFrame([(k, f"name{k}") for k in range(0, 40)] + [(1, "again")], "rk long, name string")
+    hot = frequent_keys(left, "k", 0.05)
+    assert hot == [1]
+    salted = salted_left_join(left, right, "k", "rk", hot, F.xxhash64("id"), salts=8)
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
