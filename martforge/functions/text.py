@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from martforge.functions.values import quote
+
 
 def as_text(col: Column, dtype: T.DataType) -> Column:
     """Text of a value that reads back as the same value; NULL stays NULL.
@@ -21,11 +23,23 @@ def as_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def text_columns(df: DataFrame) -> list[Column]:
-    """Every column of ``df`` as text under its own name."""
-    return [as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields]
+def text_expression(name: str, dtype: T.DataType) -> str:
+    """The SQL form of ``as_text`` for one column."""
+    col = quote(name)
+    if isinstance(dtype, T.BooleanType):
+        return f"CASE WHEN {col} THEN 'True' WHEN NOT {col} THEN 'False' END AS {col}"
+    if isinstance(dtype, T.DateType):
+        return f"date_format({col}, 'yyyy-MM-dd') AS {col}"
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return f"date_format({col}, 'yyyy-MM-dd HH:mm:ss') AS {col}"
+    return f"CAST({col} AS STRING) AS {col}"
+
+
+def text_columns(df: DataFrame) -> list[str]:
+    """Every column of ``df`` as text under its own name, as SQL expressions."""
+    return [text_expression(f.name, f.dataType) for f in df.schema.fields]
 
 
 def stringify_columns(df: DataFrame) -> DataFrame:
-    """Cast every column to text under its own name, in one projection."""
-    return df.select(*text_columns(df))
+    """Cast every column to text under its own name, in one projection and one JVM call."""
+    return df.selectExpr(*text_columns(df))

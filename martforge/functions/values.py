@@ -10,15 +10,26 @@ def nan_to_null(col: Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nans_to_nulls(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every double or float column, keeping column order."""
-    cols = []
+    """Replace NaN by NULL in every double or float column, keeping column order.
+
+    Built as one list of SQL expressions, so a wide table costs one call to
+    the JVM rather than one per column.
+    """
+    exprs = []
     for field in df.schema.fields:
+        name = quote(field.name)
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(nan_to_null(F.col(field.name)).cast(field.dataType).alias(field.name))
+            sql_type = field.dataType.simpleString()
+            exprs.append(f"nanvl({name}, CAST(NULL AS {sql_type})) AS {name}")
         else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

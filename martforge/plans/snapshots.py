@@ -32,8 +32,8 @@ def latest_row_per_key(silver_orders: DataFrame, project, key: str) -> DataFrame
     WindowGroupLimit, so a key with many orders is cut to one row per task
     before the shuffle.
     """
-    base = silver_orders.select(*text_columns(silver_orders),
-                                F.col("order_date").alias("__od"), F.col("source_line").alias("__sl"))
+    base = silver_orders.selectExpr(*text_columns(silver_orders),
+                                    "order_date AS __od", "source_line AS __sl")
     projected = project(base, "__od", "__sl")
     latest = Window.partitionBy(key).orderBy(F.col("__od").desc_nulls_last(), F.col("__sl").desc())
     return (projected.withColumn("__rn", F.row_number().over(latest))
