@@ -38,68 +38,84 @@ def silver_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # Staging models
 def stg_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver orders renamed and typed for the warehouse: text keys, doubles, re-parsed order time."""
     return Pipeline(spark, landing_dir).stg_orders
 
 
 def stg_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct customer rows of the Silver orders; a customer seen at two addresses has two rows."""
     return Pipeline(spark, landing_dir).stg_customers
 
 
 def stg_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct product rows of the Silver orders with a typed price."""
     return Pipeline(spark, landing_dir).stg_products
 
 
 def stg_shipping(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Shipping mode, status, real and scheduled days, delay and parsed times per order."""
     return Pipeline(spark, landing_dir).stg_shipping
 
 
 def stg_order_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed returns: date, refund as a double and age in days."""
     return Pipeline(spark, landing_dir).stg_order_returns
 
 
 def stg_customer_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed complaints with a resolved flag read from the Silver flag's text."""
     return Pipeline(spark, landing_dir).stg_customer_complaints
 
 
 def stg_store_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed stores with the region trimmed and upper-cased."""
     return Pipeline(spark, landing_dir).stg_store_regions
 
 
 def stg_exchange_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Applied exchange rates recovered as converted value over sales, distinct per run."""
     return Pipeline(spark, landing_dir).stg_exchange_rates
 
 
 # Analytics models
 def dim_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer dimension: distinct customer rows with order count, lifetime and mean value, first and last order."""
     return Pipeline(spark, landing_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Product dimension: distinct product rows with a price tier."""
     return Pipeline(spark, landing_dir).dim_products
 
 
 def dim_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store dimension with the calendar years each store has been open."""
     return Pipeline(spark, landing_dir).dim_stores
 
 
 def fct_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Order fact with the customer's segment and lifetime value; hot customers are salted."""
     return Pipeline(spark, landing_dir).fct_orders
 
 
 def fct_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Return fact with the order's customer, value and place, and the refund percentage."""
     return Pipeline(spark, landing_dir).fct_returns
 
 
 def fct_shipping_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Shipping fact with an on-time flag."""
     return Pipeline(spark, landing_dir).fct_shipping_performance
 
 
 # Reports
 def daily_global_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders and USD value per order day."""
     return reports.daily_global_sales(Pipeline(spark, landing_dir).silver_orders)
 
 
 def region_monthly_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue per region and month, change against the previous month and its rank."""
     return reports.region_monthly_performance(Pipeline(spark, landing_dir).silver_orders)
 
 
@@ -112,93 +128,114 @@ def canada_delivery_delays(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def weekly_return_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Returns dated in a week over orders placed in that week."""
     run = Pipeline(spark, landing_dir)
     return reports.weekly_return_rate(run.silver_returns, run.silver_orders)
 
 
 def revenue_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue and orders by market, region and year with year and grand subtotals."""
     return reports.revenue_rollup(Pipeline(spark, landing_dir).silver_orders)
 
 
 def top_customers_by_market(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ten customers with the highest USD order value in each market."""
     return reports.top_customers_by_market(Pipeline(spark, landing_dir).silver_orders)
 
 
 def shipping_mode_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """On-time, late and cancelled shares and mean delay per shipping mode."""
     return reports.shipping_mode_performance(Pipeline(spark, landing_dir).fct_shipping_performance)
 
 
 def refunds_by_reason(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Returns, matched returns, refund total and mean refund share per reason."""
     return reports.refunds_by_reason(Pipeline(spark, landing_dir).fct_returns)
 
 
 def complaint_resolution_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Complaints and resolution rate per complaint type and month."""
     return reports.complaint_resolution_rate(Pipeline(spark, landing_dir).stg_customer_complaints)
 
 
 def price_tier_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders and USD revenue per price tier and product category."""
     return reports.price_tier_revenue(Pipeline(spark, landing_dir).silver_orders)
 
 
 def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly retention of first-order cohorts."""
     return reports.customer_cohort_retention(Pipeline(spark, landing_dir).silver_orders)
 
 
 def repeat_purchase_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per customer: orders, first and last order, mean and longest gap in days."""
     return reports.repeat_purchase_gaps(Pipeline(spark, landing_dir).silver_orders)
 
 
 def rfm_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer, each scored 1 to 5."""
     run = Pipeline(spark, landing_dir)
     return reports.rfm_scores(run.silver_orders, run.as_of)
 
 
 def store_count_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stores and mean years open per normalised region and opening year."""
     return reports.store_count_by_region(Pipeline(spark, landing_dir).dim_stores)
 
 
 def currency_exposure_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly order value in USD, GBP and EUR as the Silver job converted it."""
     return reports.currency_exposure_monthly(Pipeline(spark, landing_dir).silver_orders)
 
 
 def approx_distinct_customers_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate distinct customers per order day over every landed line."""
     return reports.approx_distinct_customers_daily(Pipeline(spark, landing_dir).order_lines)
 
 
 def approx_delay_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of shipping delay per mode."""
     return reports.approx_delay_quantiles(Pipeline(spark, landing_dir).stg_shipping)
 
 
 # Audits
 def dedup_row_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows before and after keep-first deduplication per Silver entity."""
     run = Pipeline(spark, landing_dir)
     tables = {entity: (run.landing(table), key) for entity, table, key in silver.ENTITY_KEYS}
     return audits.dedup_row_audit(tables)
 
 
 def orphan_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Returns that match no order, with the cause: missing, padded or unknown id."""
     run = Pipeline(spark, landing_dir)
     return audits.orphan_returns(run.silver_returns, run.stg_orders)
 
 
 def complaining_customer_value(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Complaints, unresolved complaints, orders and USD value of complaining customers."""
     run = Pipeline(spark, landing_dir)
     return audits.complaining_customer_value(run.silver_complaints, run.silver_orders)
 
 
 def customer_key_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer ids with several attribute rows and the attributes that differ."""
     return audits.customer_key_conflicts(Pipeline(spark, landing_dir).stg_customers)
 
 
 def duplicate_export_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Groups of order lines the export repeated, equal in all columns but position."""
     return audits.duplicate_export_lines(Pipeline(spark, landing_dir).order_lines)
 
 
 def line_grain_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per order, first-line sales kept by Silver against sales over all distinct lines."""
     return audits.line_grain_revenue(Pipeline(spark, landing_dir).order_lines)
 
 
 def customer_address_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every change of a customer's address between consecutive orders."""
     return audits.customer_address_changes(Pipeline(spark, landing_dir).silver_orders)
 
 
@@ -209,10 +246,12 @@ def fx_rate_fallback(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def fx_rate_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per readable rate document and tracked currency."""
     return fx.rate_history(Pipeline(spark, landing_dir).fx_rate_docs)
 
 
 def column_name_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landing column with its cleaned Bronze name and change and collision flags."""
     run = Pipeline(spark, landing_dir)
     tables = {table: run.landing(table) for _entity, table in bronze.BRONZE_ENTITIES}
     return bronze.column_name_map(spark, tables)
@@ -220,27 +259,33 @@ def column_name_map(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # Quality suites
 def _suite(spark: SparkSession, landing_dir: str, suite: str) -> DataFrame:
+    """One suite's report over its landing table."""
     table, _checks = suites.SUITES[suite]
     return suites.suite_report(suite, Pipeline(spark, landing_dir).landing(table))
 
 
 def suite_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Quality checks of the landed order lines."""
     return _suite(spark, landing_dir, "orders")
 
 
 def suite_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Quality checks of the landed returns."""
     return _suite(spark, landing_dir, "returns")
 
 
 def suite_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Quality checks of the landed complaints."""
     return _suite(spark, landing_dir, "complaints")
 
 
 def suite_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Quality checks of the landed stores."""
     return _suite(spark, landing_dir, "stores")
 
 
 def _landing_for_gate(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    """The landing tables the quality suites check, by table name."""
     run = Pipeline(spark, landing_dir)
     return {table: run.landing(table) for table, _checks in suites.SUITES.values()}
 
@@ -295,9 +340,11 @@ def late_delivery_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def category_return_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders, returned orders, return rate and refunds per product category."""
     run = Pipeline(spark, landing_dir)
     return reports.category_return_rate(run.silver_orders, run.silver_returns)
 
 
 def late_delivery_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Late-delivery share and mean delay per order region and shipping mode."""
     return reports.late_delivery_by_region(Pipeline(spark, landing_dir).silver_orders)
