@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from martforge.operators.joins import frequent_keys
 from martforge.operators.quality import QualityGateFailed, failed_suites
-from martforge.plans import marts, silver, staging, suites
+from martforge.plans import audits, marts, reports, silver, staging, suites
 from martforge.plans.bronze import BRONZE_ENTITIES, load_summary, write_bronze
-from martforge.plans.context import resolve_run_time
+from martforge.plans.context import Pipeline, resolve_run_time
 from martforge.phases import run_phase
 from martforge.plans.raw import RAW_TABLES, load_raw_tables
 from martforge.plans.snapshots import (CUSTOMER_CHECK_COLUMNS, PRODUCT_CHECK_COLUMNS,
@@ -149,6 +149,50 @@ def run_nightly_batch(spark: SparkSession, landing_dir: str, warehouse: str,
     return rows_table(spark, published)
 
 
+def report_frames(run: Pipeline) -> dict[str, DataFrame]:
+    """Every business report and data audit over one run's layers."""
+    return {
+        "daily_global_sales": reports.daily_global_sales(run.silver_orders),
+        "region_monthly_performance": reports.region_monthly_performance(run.silver_orders),
+        "canada_delivery_delays": reports.canada_delivery_delays(run.silver_orders),
+        "weekly_return_rate": reports.weekly_return_rate(run.silver_returns, run.silver_orders),
+        "revenue_rollup": reports.revenue_rollup(run.silver_orders),
+        "top_customers_by_market": reports.top_customers_by_market(run.silver_orders),
+        "shipping_mode_performance": reports.shipping_mode_performance(run.fct_shipping_performance),
+        "refunds_by_reason": reports.refunds_by_reason(run.fct_returns),
+        "complaint_resolution_rate": reports.complaint_resolution_rate(run.stg_customer_complaints),
+        "price_tier_revenue": reports.price_tier_revenue(run.silver_orders),
+        "customer_cohort_retention": reports.customer_cohort_retention(run.silver_orders),
+        "repeat_purchase_gaps": reports.repeat_purchase_gaps(run.silver_orders),
+        "rfm_scores": reports.rfm_scores(run.silver_orders, run.as_of),
+        "store_count_by_region": reports.store_count_by_region(run.dim_stores),
+        "currency_exposure_monthly": reports.currency_exposure_monthly(run.silver_orders),
+        "approx_delay_quantiles": reports.approx_delay_quantiles(run.stg_shipping),
+        "category_return_rate": reports.category_return_rate(run.silver_orders, run.silver_returns),
+        "late_delivery_by_region": reports.late_delivery_by_region(run.silver_orders),
+        "orphan_returns": audits.orphan_returns(run.silver_returns, run.stg_orders),
+        "complaining_customer_value": audits.complaining_customer_value(run.silver_complaints,
+                                                                        run.silver_orders),
+        "customer_key_conflicts": audits.customer_key_conflicts(run.stg_customers),
+        "customer_address_changes": audits.customer_address_changes(run.silver_orders),
+    }
+
+
+def publish_reports(spark: SparkSession, landing_dir: str, warehouse: str,
+                    as_of: datetime | None = None) -> DataFrame:
+    """Write every report from the Silver and RAW tables a nightly batch published.
+
+    The reports read the published layers, so the orders are deduplicated
+    once per batch, not once per report; they are written concurrently under
+    ``warehouse/reports``. Returns (table_name, rows) per report.
+    """
+    run = Pipeline(spark, landing_dir, as_of, warehouse=warehouse)
+    frames = report_frames(run)
+    rows = run_phase({name: (lambda df=df, name=name: write_counted(df, f"{warehouse}/reports/{name}"))
+                      for name, df in frames.items()})
+    return rows_table(spark, [(name, rows[name]) for name in frames])
+
+
 def raw_load(spark: SparkSession, landing_dir: str, warehouse: str,
              as_of: datetime | None = None) -> DataFrame:
     """Build Bronze and Silver, then copy the four Silver tables into all-text RAW tables."""

@@ -17,6 +17,7 @@ from martforge.plans import marts, silver, staging
 from martforge.plans.bronze import bronze
 from martforge.plans.raw import raw_copy
 from martforge.sources.landing import read_landing
+from martforge.sources.tables import read_table
 
 AS_OF_CONF = "spark.martforge.asOf"
 
@@ -44,12 +45,25 @@ def resolve_run_time(spark: SparkSession, fx_rate_docs: DataFrame,
 
 
 class Pipeline:
-    """Lazy layers and models of one batch run over the landing tables in ``landing_dir``."""
+    """Lazy layers and models of one batch run over the landing tables in ``landing_dir``.
 
-    def __init__(self, spark: SparkSession, landing_dir: str, as_of: datetime | None = None):
+    With ``warehouse``, the Silver and RAW layers are read from the tables a
+    nightly batch published there instead of being rebuilt from the landing
+    tables, so every model and report reads the deduplicated orders once
+    written rather than deduplicating them again.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, as_of: datetime | None = None,
+                 warehouse: str | None = None):
         self.spark = spark
         self.landing_dir = landing_dir
         self._as_of = as_of
+        self.warehouse = warehouse
+
+    def _published(self, layer: str, name: str) -> DataFrame | None:
+        if self.warehouse is None:
+            return None
+        return read_table(self.spark, f"{self.warehouse}/{layer}/{name}")
 
     def landing(self, name: str) -> DataFrame:
         return read_landing(self.spark, self.landing_dir, name)
@@ -86,36 +100,52 @@ class Pipeline:
     # Silver
     @cached_property
     def silver_orders(self) -> DataFrame:
+        published = self._published("silver", "orders")
+        if published is not None:
+            return published
         return silver.silver_orders(bronze(self.order_lines), self.fx_rate_docs, self.as_of)
 
     @cached_property
     def silver_returns(self) -> DataFrame:
+        published = self._published("silver", "returns")
+        if published is not None:
+            return published
         return silver.silver_returns(bronze(self.order_returns), self.as_of)
 
     @cached_property
     def silver_complaints(self) -> DataFrame:
+        published = self._published("silver", "complaints")
+        if published is not None:
+            return published
         return silver.silver_complaints(bronze(self.customer_complaints), self.as_of)
 
     @cached_property
     def silver_stores(self) -> DataFrame:
+        published = self._published("silver", "stores")
+        if published is not None:
+            return published
         return silver.silver_stores(bronze(self.store_regions), self.as_of)
 
     # RAW
     @cached_property
     def raw_orders(self) -> DataFrame:
-        return raw_copy(self.silver_orders)
+        published = self._published("raw", "RAW_ORDERS")
+        return published if published is not None else raw_copy(self.silver_orders)
 
     @cached_property
     def raw_returns(self) -> DataFrame:
-        return raw_copy(self.silver_returns)
+        published = self._published("raw", "RAW_RETURNS")
+        return published if published is not None else raw_copy(self.silver_returns)
 
     @cached_property
     def raw_complaints(self) -> DataFrame:
-        return raw_copy(self.silver_complaints)
+        published = self._published("raw", "RAW_COMPLAINTS")
+        return published if published is not None else raw_copy(self.silver_complaints)
 
     @cached_property
     def raw_stores(self) -> DataFrame:
-        return raw_copy(self.silver_stores)
+        published = self._published("raw", "RAW_STORE_REGIONS")
+        return published if published is not None else raw_copy(self.silver_stores)
 
     # Staging
     @cached_property

@@ -45,3 +45,18 @@ def test_risk_model_scores_held_out_orders(spark):
     assert stats["accuracy"] >= stats["majority_rate"] - 0.02
     bad = scored.where("late_probability < 0 OR late_probability > 1").count()
     assert bad == 0
+
+
+def test_reports_from_the_published_warehouse_equal_the_direct_jobs(spark):
+    from martforge.plans import jobs
+    from martforge.plans.batch import publish_reports
+    root = data_dir("sf0.01")
+    warehouse = tempfile.mkdtemp(prefix="run-")
+    run_nightly_batch(spark, root, warehouse, AS_OF, enforce_gate=False)
+    published = {r["table_name"]: r["rows"] for r in publish_reports(spark, root, warehouse, AS_OF).collect()}
+    assert len(published) == 22
+    for name in ("daily_global_sales", "rfm_scores", "customer_address_changes", "orphan_returns"):
+        direct = getattr(jobs, name)(spark, root)
+        stored = spark.read.parquet(os.path.join(warehouse, "reports", name))
+        assert published[name] == direct.count()
+        assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
