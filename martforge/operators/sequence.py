@@ -20,18 +20,23 @@ def with_previous(df: DataFrame, key: str, order_by: list[str], carry: list[str]
     Rows are ordered by ``order_by`` (which must be unique within a key);
     ``bucket`` must be non-decreasing in that order. The first row of a key
     gets NULL. NULL keys form one key.
+
+    Both windows share the (key, bucket) partitioning, so the rows are
+    shuffled once; each bucket's last row is read from the same windowed rows,
+    and only that one-row-per-bucket summary moves again.
     """
     k = "__key"
     b = "__bucket"
     base = df.withColumn(k, F.struct(F.col(key))).withColumn(b, bucket)
     order = [F.col(c) for c in order_by]
-    within = Window.partitionBy(k, b).orderBy(*order)
+    forward = Window.partitionBy(k, b).orderBy(*[c.asc() for c in order])
+    backward = Window.partitionBy(k, b).orderBy(*[c.desc() for c in order])
     carried = F.struct(*[F.col(c) for c in carry])
-    rows = (base.withColumn("__prev_in", F.lag(carried).over(within))
-                .withColumn("__rn", F.row_number().over(within)))
+    rows = (base.withColumn("__prev_in", F.lag(carried).over(forward))
+                .withColumn("__rn", F.row_number().over(forward))
+                .withColumn("__last", F.when(F.row_number().over(backward) == 1, carried)))
 
-    summary = base.groupBy(k, b).agg(
-        F.max_by(carried, F.struct(*order)).alias("__last"))
+    summary = rows.where(F.col("__last").isNotNull()).select(k, b, "__last")
     # One row per (key, bucket): even the hottest key has only as many rows
     # here as it has buckets.
     across = Window.partitionBy(k).orderBy(b)
@@ -39,4 +44,5 @@ def with_previous(df: DataFrame, key: str, order_by: list[str], carry: list[str]
 
     joined = rows.join(boundary, [k, b], "left")
     prev = F.when(F.col("__rn") == 1, F.col("__prev_bucket")).otherwise(F.col("__prev_in"))
-    return joined.withColumn(prev_col, prev).drop(k, b, "__prev_in", "__rn", "__prev_bucket")
+    return (joined.withColumn(prev_col, prev)
+            .drop(k, b, "__prev_in", "__rn", "__last", "__prev_bucket"))

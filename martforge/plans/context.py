@@ -183,7 +183,7 @@ class Pipeline:
     # Analytics
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return marts.dim_customers(self.stg_customers, self.stg_orders)
+        return marts.dim_customers_one_pass(staging.customer_orders(self.raw_orders))
 
     @cached_property
     def dim_products(self) -> DataFrame:

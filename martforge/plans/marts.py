@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martforge.functions.dates import calendar_attributes, calendar_years_between
 from martforge.functions.flags import is_on_time, price_tier
@@ -42,6 +42,34 @@ def dim_customers(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
         "lifetime_value_usd", "avg_order_value_usd", "first_order_date", "last_order_date")
 
 
+def dim_customers_one_pass(customer_orders: DataFrame) -> DataFrame:
+    """``dim_customers`` from one frame of orders with their nine customer columns.
+
+    Orders are first aggregated per distinct customer row (partial
+    aggregation folds a shared account's orders map-side), then each customer
+    id's few rows are added up with a window, so the orders are read and
+    shuffled once. A NULL customer id matches no order: its rows get 0 orders
+    and NULL statistics, as in the two-input form.
+    """
+    per_row = customer_orders.groupBy(*CUSTOMER_COLUMNS).agg(
+        F.count("order_id").alias("__orders"),
+        F.sum("order_value_usd").alias("__sum"),
+        F.count("order_value_usd").alias("__valued"),
+        F.min("order_date").alias("__first"),
+        F.max("order_date").alias("__last"))
+    customer = Window.partitionBy("customer_id")
+    has_id = F.col("customer_id").isNotNull()
+    total_valued = F.sum("__valued").over(customer)
+    lifetime = F.sum("__sum").over(customer)
+    return per_row.select(
+        *CUSTOMER_COLUMNS,
+        F.when(has_id, F.sum("__orders").over(customer)).otherwise(F.lit(0)).cast("long").alias("total_orders"),
+        F.when(has_id, lifetime).alias("lifetime_value_usd"),
+        F.when(has_id & (total_valued > 0), lifetime / total_valued).alias("avg_order_value_usd"),
+        F.when(has_id, F.min("__first").over(customer)).alias("first_order_date"),
+        F.when(has_id, F.max("__last").over(customer)).alias("last_order_date"))
+
+
 def dim_products(stg_products: DataFrame) -> DataFrame:
     """Each distinct product row plus its price tier."""
     return stg_products.select(*PRODUCT_COLUMNS, price_tier(F.col("product_price")).alias("price_tier"))

@@ -54,7 +54,7 @@ CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "email", "customer
                     "city", "state", "country", "zipcode")
 
 
-def customer_projection(raw_orders: DataFrame, *carry: str) -> DataFrame:
+def customer_projection(raw_orders: DataFrame, *carry: str | Column) -> DataFrame:
     """The nine customer columns of each order (plus ``carry``), before making them distinct."""
     return raw_orders.select(
         F.col("order_customer_id").alias("customer_id"),
@@ -69,6 +69,14 @@ def customer_projection(raw_orders: DataFrame, *carry: str) -> DataFrame:
         *carry)
 
 
+def customer_orders(raw_orders: DataFrame) -> DataFrame:
+    """Each order's nine customer columns with its order id, USD value and parsed order time."""
+    return customer_projection(
+        raw_orders, F.col("order_id"),
+        to_double("order_value_usd").alias("order_value_usd"),
+        parse_order_time(F.col("order_date_dateorders")).alias("order_date"))
+
+
 def stg_customers(raw_orders: DataFrame) -> DataFrame:
     """Distinct customer rows; a customer seen at two addresses has two rows."""
     return customer_projection(raw_orders).distinct()
@@ -78,7 +86,7 @@ PRODUCT_COLUMNS = ("product_id", "product_name", "category_name", "department_na
                    "product_price", "product_status")
 
 
-def product_projection(raw_orders: DataFrame, *carry: str) -> DataFrame:
+def product_projection(raw_orders: DataFrame, *carry: str | Column) -> DataFrame:
     """The six product columns of each order (plus ``carry``), before making them distinct."""
     return raw_orders.select(
         F.col("product_card_id").alias("product_id"),

@@ -159,3 +159,16 @@ def test_frequent_keys_and_salted_join_equal_plain_join(spark):
     plain = left.join(right, left["k"] == right["rk"], "left")
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_one_pass_customer_dimension_equals_the_join_form(spark):
+    from datetime import datetime as dt
+    from martforge.plans import marts, staging
+    from martforge.plans.context import Pipeline
+    from tests.conftest import data_dir
+    run = Pipeline(spark, data_dir("odd"), dt(2024, 2, 1, 6))
+    one_pass = marts.dim_customers_one_pass(staging.customer_orders(run.raw_orders))
+    joined = marts.dim_customers(run.stg_customers, run.stg_orders)
+    assert one_pass.columns == joined.columns
+    from tests.compare import assert_same_rows
+    assert_same_rows([tuple(r) for r in one_pass.collect()], [tuple(r) for r in joined.collect()])
