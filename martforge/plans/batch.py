@@ -130,7 +130,7 @@ def run_nightly_batch(spark: SparkSession, landing_dir: str, warehouse: str,
 
     stg = {name: spark.table(name) for name in views}
     tables = {
-        "dim_customers": marts.dim_customers(stg["stg_customers"], stg["stg_orders"]),
+        "dim_customers": marts.dim_customers_one_pass(staging.customer_orders(raw["RAW_ORDERS"])),
         "dim_products": marts.dim_products(stg["stg_products"]),
         "dim_stores": marts.dim_stores(stg["stg_store_regions"], as_of),
         "dim_dates": marts.dim_dates(spark),
