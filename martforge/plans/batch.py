@@ -211,16 +211,14 @@ EXTRACTS = (("returns", "order_returns"), ("complaints", "customer_complaints"),
 def landing_extract(spark: SparkSession, landing_dir: str, target: str) -> DataFrame:
     """Write the returns, complaints and store sources as replaceable header CSV landing files.
 
-    An empty extract writes nothing and keeps the previous files. Returns
-    (entity, rows written).
+    The three extracts are written concurrently. An empty extract writes
+    nothing and keeps the previous files. Returns (entity, rows written).
     """
-    counts = []
-    for entity, table in EXTRACTS:
-        df = spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}.parquet")
-        wrote = write_csv(df, f"{target}/{entity}")
-        counts.append((entity, spark.read.option("header", True).csv(f"{target}/{entity}").count()
-                       if wrote else 0))
-    return extract_summary(spark, counts)
+    sources = {entity: spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}.parquet")
+               for entity, table in EXTRACTS}
+    counts = run_phase({entity: (lambda df=df, entity=entity: write_csv(df, f"{target}/{entity}"))
+                        for entity, df in sources.items()})
+    return extract_summary(spark, [(entity, counts[entity]) for entity, _table in EXTRACTS])
 
 
 def fx_rates_ingest(spark: SparkSession, fx_rate_docs: DataFrame, target: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from martforge.sources.tables import observe_rows
+
 # Cell texts read as NULL in addition to an empty unquoted field.
 NULL_MARKERS = ("NA", "None", "null", "NaN")
 
@@ -17,14 +19,15 @@ NULL_MARKERS = ("NA", "None", "null", "NaN")
 _EMPTY_SENTINEL = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> bool:
+def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> int:
     """Replace the CSV files at ``path`` with ``df``; an empty input leaves them in place.
 
-    Returns whether anything was written.
+    Returns the rows written, counted during the write (0 when skipped).
     """
     if df.isEmpty():
-        return False
-    (df.write.mode("overwrite")
+        return 0
+    observed, observation = observe_rows(df)
+    (observed.write.mode("overwrite")
        .option("header", True)
        .option("quote", '"')
        .option("escape", '"')
@@ -32,7 +35,7 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> bool:
        .option("ignoreTrailingWhiteSpace", False)
        .option("encoding", encoding)
        .csv(path))
-    return True
+    return int(observation.get["rows"])
 
 
 def _as_text_schema(schema: T.StructType) -> T.StructType:
