@@ -39,7 +39,11 @@ def _substitute(text: str, as_of: datetime) -> str:
 
 def reference_sql(name: str, as_of: datetime) -> str:
     """The complete DuckDB query for ``name`` at run time ``as_of``."""
-    main = _body(name)
+    return compose(_body(name), as_of)
+
+
+def compose(main: str, as_of: datetime) -> str:
+    """A complete DuckDB query from SQL text whose ``-- needs:`` line names files here."""
     ctes = [f"{dep} AS (\n{_body(dep)}\n)" for dep in _needs(main)]
     query = f"SELECT * FROM (\n{main}\n)"
     if ctes:
