@@ -20,6 +20,10 @@ class StaleRunTime(ValueError):
     """A snapshot run time is not later than the newest change already recorded."""
 
 
+class DuplicateKeys(ValueError):
+    """The incoming rows of a snapshot run hold a key more than once."""
+
+
 def _null_safe_differs(left: Column, right: Column) -> Column:
     return ~left.eqNullSafe(right)
 
@@ -45,11 +49,16 @@ def scd2_apply(snapshot: DataFrame | None, incoming: DataFrame, key: str,
     A new key opens a row. When any check column differs, NULL-safely, from the
     key's open row, that row closes at ``run_time`` and a new one opens at the
     same instant. Other column changes and vanished keys change nothing.
-    ``incoming`` must hold one row per key; pass ``order_by`` to keep the first
-    row per key otherwise.
+    ``incoming`` must hold one row per key, else ``DuplicateKeys`` is raised;
+    pass ``order_by`` to keep the first row per key instead.
     """
     if order_by:
         incoming = keep_first(incoming, [key], order_by)
+    elif validate:
+        repeated = (incoming.groupBy(F.struct(F.col(key)).alias("__k")).count()
+                    .where(F.col("count") > 1).limit(1).collect())
+        if repeated:
+            raise DuplicateKeys(f"incoming rows repeat {key} {repeated[0]['__k'][0]!r}; give an ordering")
     if snapshot is None:
         snapshot = empty_snapshot(incoming)
     elif validate:

@@ -172,3 +172,32 @@ def test_one_pass_customer_dimension_equals_the_join_form(spark):
     assert one_pass.columns == joined.columns
     from tests.compare import assert_same_rows
     assert_same_rows([tuple(r) for r in one_pass.collect()], [tuple(r) for r in joined.collect()])
+
+
+def test_duplicate_export_lines_groups_exact_copies_only(spark):
+    from martforge.functions.values import nans_to_nulls
+    from martforge.plans.audits import duplicate_export_lines
+    schema = "source_line long, order_id long, order_item_id long, status string, city string, sales double"
+    rows = [
+        (0, 1, 10, "COMPLETE", "Oslo", 5.0),
+        (7, 1, 10, "COMPLETE", "Oslo", 5.0),       # copy of line 0
+        (9, 1, 10, "COMPLETE", "Oslo", 5.0),       # another copy
+        (3, 1, 10, "CLOSED", "Oslo", 5.0),         # same item, status moved on: not a copy
+        (1, 2, 20, None, "Rome", float("nan")),
+        (8, 2, 20, None, "Rome", float("nan")),    # NULL equals NULL, NaN equals NaN
+        (2, 3, 30, "X", None, 1.0),
+        (5, 3, 30, None, "X", 1.0),                # NULLs in different columns: hash may collide, not a copy
+    ]
+    df = nans_to_nulls(spark.createDataFrame(rows, schema))
+    got = sorted(tuple(r) for r in duplicate_export_lines(df).collect())
+    assert got == [(0, 9, 2, 1, 10), (1, 8, 1, 2, 20)]
+
+
+def test_scd2_rejects_repeated_keys_without_an_ordering(spark):
+    from martforge.operators.history import DuplicateKeys
+    # Made-up customer seen at two addresses in one run.
+    run = spark.createDataFrame([("1", "Oslo", "a@x", 1), ("1", "Rome", "a@x", 2)], CUSTOMER + ", pos long")
+    with pytest.raises(DuplicateKeys):
+        scd2_apply(None, run.drop("pos"), "id", ["city"], datetime(2024, 1, 1))
+    ordered = scd2_apply(None, run, "id", ["city"], datetime(2024, 1, 1), order_by=["pos"])
+    assert [r["city"] for r in ordered.collect()] == ["Oslo"]
