@@ -7,7 +7,7 @@ Spark reuses the identical exchanges inside a single query.
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import datetime, time, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -39,8 +39,7 @@ def resolve_run_time(spark: SparkSession, fx_rate_docs: DataFrame,
         return datetime.fromisoformat(configured)
     newest = fx_rate_docs.agg(F.max("run_date")).first()[0]
     if newest is None:
-        now = datetime.utcnow().replace(microsecond=0)
-        return now
+        return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
     return datetime.combine(newest, time(NIGHTLY_RUN_HOUR))
 
 
