@@ -170,6 +170,9 @@ def report_frames(run: Pipeline) -> dict[str, DataFrame]:
         "approx_delay_quantiles": reports.approx_delay_quantiles(run.stg_shipping),
         "category_return_rate": reports.category_return_rate(run.silver_orders, run.silver_returns),
         "late_delivery_by_region": reports.late_delivery_by_region(run.silver_orders),
+        "segment_revenue_monthly": reports.segment_revenue_monthly(run.silver_orders),
+        "complaint_rate_by_late_orders": reports.complaint_rate_by_late_orders(run.silver_orders,
+                                                                              run.silver_complaints),
         "orphan_returns": audits.orphan_returns(run.silver_returns, run.stg_orders),
         "complaining_customer_value": audits.complaining_customer_value(run.silver_complaints,
                                                                         run.silver_orders),

@@ -348,3 +348,14 @@ def category_return_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
 def late_delivery_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Late-delivery share and mean delay per order region and shipping mode."""
     return reports.late_delivery_by_region(Pipeline(spark, landing_dir).silver_orders)
+
+
+def segment_revenue_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders and USD revenue per customer segment and month."""
+    return reports.segment_revenue_monthly(Pipeline(spark, landing_dir).silver_orders)
+
+
+def complaint_rate_by_late_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers, complaining customers and complaint rate by number of late orders."""
+    run = Pipeline(spark, landing_dir)
+    return reports.complaint_rate_by_late_orders(run.silver_orders, run.silver_complaints)

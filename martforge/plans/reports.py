@@ -319,3 +319,33 @@ def late_delivery_by_region(silver_orders: DataFrame) -> DataFrame:
             .select("order_region", "shipping_mode", "orders", "late_orders",
                     _ratio(F.col("late_orders"), F.col("orders")).alias("late_share"),
                     "avg_delay_days"))
+
+
+def segment_revenue_monthly(silver_orders: DataFrame) -> DataFrame:
+    """Orders and USD revenue per customer segment and month."""
+    return (_dated(silver_orders)
+            .groupBy("customer_segment", month_start(F.col("order_date")).alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("order_value_usd").alias("revenue_usd")))
+
+
+def complaint_rate_by_late_orders(silver_orders: DataFrame, silver_complaints: DataFrame) -> DataFrame:
+    """Do late deliveries drive complaints: customers grouped by their number of late orders.
+
+    Per customer id (as text, as complaints carry it): orders and late orders
+    from Silver orders; a customer complained when some complaint carries the
+    same id. Per number of late orders: customers, complaining customers and
+    their share. Both sides are aggregated to one row per customer before the
+    join, so a shared account is one row there.
+    """
+    per_customer = (silver_orders.where(F.col("order_customer_id").isNotNull())
+                    .groupBy(F.col("order_customer_id").cast("string").alias("customer_id"))
+                    .agg(F.count_if(F.col("late_delivery_risk") == 1).alias("late_orders")))
+    complained = (silver_complaints.where(F.col("customer_id").isNotNull())
+                  .select("customer_id").distinct().withColumn("__complained", F.lit(True)))
+    joined = per_customer.join(complained, "customer_id", "left")
+    return (joined.groupBy("late_orders")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count("__complained").alias("complaining_customers"))
+            .select("late_orders", "customers", "complaining_customers",
+                    _ratio(F.col("complaining_customers"), F.col("customers")).alias("complaint_rate")))

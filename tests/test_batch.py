@@ -54,7 +54,7 @@ def test_reports_from_the_published_warehouse_equal_the_direct_jobs(spark):
     warehouse = tempfile.mkdtemp(prefix="run-")
     run_nightly_batch(spark, root, warehouse, AS_OF, enforce_gate=False)
     published = {r["table_name"]: r["rows"] for r in publish_reports(spark, root, warehouse, AS_OF).collect()}
-    assert len(published) == 22
+    assert len(published) == 24
     for name in ("daily_global_sales", "rfm_scores", "customer_address_changes", "orphan_returns"):
         direct = getattr(jobs, name)(spark, root)
         stored = spark.read.parquet(os.path.join(warehouse, "reports", name))
