@@ -201,3 +201,13 @@ def test_scd2_rejects_repeated_keys_without_an_ordering(spark):
         scd2_apply(None, run.drop("pos"), "id", ["city"], datetime(2024, 1, 1))
     ordered = scd2_apply(None, run, "id", ["city"], datetime(2024, 1, 1), order_by=["pos"])
     assert [r["city"] for r in ordered.collect()] == ["Oslo"]
+
+
+def test_max_before_crosses_blocks(spark):
+    from martforge.operators.sequence import max_before
+    rows = [(0, o, v) for o, v in enumerate([5, 3, 9, 1, 2, 8, 10, 4])] + [(1, 0, 7), (1, 1, 6)]
+    df = spark.createDataFrame(rows, "k int, pos long, v long")
+    got = {(r["k"], r["pos"]): r["m"] for r in max_before(df, "k", "pos", "v", "m", block_size=3).collect()}
+    for k, pos, _v in rows:
+        earlier = [v for kk, p, v in rows if kk == k and p < pos]
+        assert got[(k, pos)] == (max(earlier) if earlier else None)
