@@ -48,27 +48,31 @@ def with_previous(df: DataFrame, key: str, order_by: list[str], carry: list[str]
             .drop(k, b, "__prev_in", "__rn", "__last", "__prev_bucket"))
 
 
-def max_before(df: DataFrame, key: str, order_col: str, value_col: str, out: str,
-               block_size: int = 10_000) -> DataFrame:
-    """Add ``out``: the largest ``value_col`` among earlier rows (by ``order_col``) of the same key.
+def extreme_before(df: DataFrame, key: str, position: Column, value_col: str, out: str,
+                   kind: str = "max", block_size: int = 10_000) -> DataFrame:
+    """Add ``out``: the largest (``kind="max"``) or smallest value among rows of the same key
+    with a smaller ``position``.
 
-    ``order_col`` must be a non-negative integer position such as an offset.
-    Rows are windowed per (key, block of ``block_size`` positions), and the
-    maximum of all earlier blocks comes from a one-row-per-block summary, so a
-    key with a large share of the rows is still spread over many tasks. The
-    first row of a key gets NULL.
+    ``position`` is an integer column (an offset, or its negation to look at
+    later rows). Rows are windowed per (key, block of ``block_size``
+    positions), and the extreme of all earlier blocks comes from a
+    one-row-per-block summary, so a key with a large share of the rows is
+    still spread over many tasks. A key's first row gets NULL.
     """
+    agg = {"max": F.max, "min": F.min}[kind]
+    pick = {"max": F.greatest, "min": F.least}[kind]
     k = "__key"
     b = "__block"
+    p = "__pos"
     base = (df.withColumn(k, F.struct(F.col(key)))
-              .withColumn(b, F.floor(F.col(order_col) / F.lit(block_size)).cast("long")))
-    earlier_in_block = (Window.partitionBy(k, b).orderBy(order_col)
-                        .rowsBetween(Window.unboundedPreceding, -1))
-    rows = base.withColumn("__in_block", F.max(value_col).over(earlier_in_block))
-    blocks = base.groupBy(k, b).agg(F.max(value_col).alias("__block_max"))
+              .withColumn(p, position.cast("long"))
+              .withColumn(b, F.floor(F.col(p) / F.lit(block_size)).cast("long")))
+    earlier_in_block = Window.partitionBy(k, b).orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
+    rows = base.withColumn("__in_block", agg(value_col).over(earlier_in_block))
+    blocks = base.groupBy(k, b).agg(agg(value_col).alias("__block_extreme"))
     # One row per block of a key: small even for the hottest key.
     earlier_blocks = Window.partitionBy(k).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = blocks.select(k, b, F.max("__block_max").over(earlier_blocks).alias("__before_block"))
+    prefix = blocks.select(k, b, agg("__block_extreme").over(earlier_blocks).alias("__before_block"))
     joined = rows.join(prefix, [k, b], "left")
-    best = F.greatest(F.col("__in_block"), F.col("__before_block"))
-    return joined.withColumn(out, best).drop(k, b, "__in_block", "__before_block")
+    best = pick(F.col("__in_block"), F.col("__before_block"))
+    return joined.withColumn(out, best).drop(k, b, p, "__in_block", "__before_block")

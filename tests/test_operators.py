@@ -203,11 +203,16 @@ def test_scd2_rejects_repeated_keys_without_an_ordering(spark):
     assert [r["city"] for r in ordered.collect()] == ["Oslo"]
 
 
-def test_max_before_crosses_blocks(spark):
-    from martforge.operators.sequence import max_before
+def test_extreme_before_crosses_blocks(spark):
+    from martforge.operators.sequence import extreme_before
     rows = [(0, o, v) for o, v in enumerate([5, 3, 9, 1, 2, 8, 10, 4])] + [(1, 0, 7), (1, 1, 6)]
     df = spark.createDataFrame(rows, "k int, pos long, v long")
-    got = {(r["k"], r["pos"]): r["m"] for r in max_before(df, "k", "pos", "v", "m", block_size=3).collect()}
+    before = {(r["k"], r["pos"]): r["m"] for r in
+              extreme_before(df, "k", F.col("pos"), "v", "m", block_size=3).collect()}
+    after = {(r["k"], r["pos"]): r["m"] for r in
+             extreme_before(df, "k", -F.col("pos"), "v", "m", kind="min", block_size=3).collect()}
     for k, pos, _v in rows:
         earlier = [v for kk, p, v in rows if kk == k and p < pos]
-        assert got[(k, pos)] == (max(earlier) if earlier else None)
+        later = [v for kk, p, v in rows if kk == k and p > pos]
+        assert before[(k, pos)] == (max(earlier) if earlier else None)
+        assert after[(k, pos)] == (min(later) if later else None)
