@@ -260,7 +260,7 @@ def column_name_map(spark: SparkSession, landing_dir: str) -> DataFrame:
 # Quality suites
 def _suite(spark: SparkSession, landing_dir: str, suite: str) -> DataFrame:
     """One suite's report over its landing table."""
-    table, _checks = suites.SUITES[suite]
+    table, _rules = suites.SUITES[suite]
     return suites.suite_report(suite, Pipeline(spark, landing_dir).landing(table))
 
 
@@ -287,7 +287,7 @@ def suite_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
 def _landing_for_gate(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
     """The landing tables the quality suites check, by table name."""
     run = Pipeline(spark, landing_dir)
-    return {table: run.landing(table) for table, _checks in suites.SUITES.values()}
+    return {table: run.landing(table) for table, _rules in suites.SUITES.values()}
 
 
 def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def suite_report(suite: str, landing: DataFrame) -> DataFrame:
 def gate_report(landing: dict[str, DataFrame]) -> DataFrame:
     """Union of the four suite reports; ``landing`` maps table name to DataFrame."""
     report = None
-    for suite, (table, _checks) in SUITES.items():
+    for suite, (table, _rules) in SUITES.items():
         part = suite_report(suite, landing[table])
         report = part if report is None else report.unionByName(part)
     return report
