@@ -82,14 +82,19 @@ def duplicate_export_lines(order_lines: DataFrame) -> DataFrame:
 
     A 64-bit hash of each line finds candidate groups with a narrow shuffle;
     only lines whose hash repeats are then grouped on their full contents,
-    which settles hash collisions exactly.
+    which settles hash collisions exactly. The repeated hashes are broadcast
+    when adaptive execution measures them small; otherwise the semi-join's
+    partitioning by hash is reused by the grouping.
     """
     content = [c for c in order_lines.columns if c != "source_line"]
     hashed = order_lines.withColumn("__h", F.xxhash64(*[F.col(c) for c in content]))
     repeated = (hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
                 .where(F.col("__n") > 1).select("__h"))
     candidates = hashed.join(repeated, "__h", "left_semi")
-    groups = (candidates.groupBy(*content)
+    # Grouping on the hash as well changes no group (it is a function of the
+    # contents) but lets a hash-partitioned semi-join feed the grouping
+    # without a second shuffle of whole rows.
+    groups = (candidates.groupBy("__h", *content)
               .agg(F.min("source_line").alias("first_line"),
                    F.max("source_line").alias("last_line"),
                    F.count(F.lit(1)).alias("__rows"))
