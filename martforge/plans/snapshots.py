@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from martforge.functions.text import text_columns
 from martforge.operators.history import StaleRunTime, scd2_apply
 from martforge.plans.staging import customer_projection, product_projection
-from martforge.streaming.commit import exists
+from martforge.streaming.commit import write_once
 
 CUSTOMER_CHECK_COLUMNS = ["city", "state", "country", "customer_segment"]
 PRODUCT_CHECK_COLUMNS = ["product_price", "product_status"]
@@ -90,6 +90,5 @@ def extend_snapshot(spark: SparkSession, root: str, incoming: DataFrame, key: st
     current = read_snapshot(spark, root)
     result = scd2_apply(current, incoming, key, check_cols, run_time)
     target = version_path(root, run_time)
-    if not exists(spark, target):
-        result.write.mode("errorifexists").parquet(target)
+    write_once(result, root, target)
     return spark.read.parquet(target)

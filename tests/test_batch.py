@@ -34,7 +34,8 @@ def test_report_only_run_publishes_and_rerun_changes_nothing(spark):
     second = {r["table_name"]: r["rows"] for r in
               run_nightly_batch(spark, data_dir("sf0.01"), warehouse, AS_OF, enforce_gate=False).collect()}
     assert first == second
-    assert len(os.listdir(os.path.join(warehouse, "snapshots", "customer_snapshot"))) == 1
+    versions = [n for n in os.listdir(os.path.join(warehouse, "snapshots", "customer_snapshot")) if n.startswith("v=")]
+    assert len(versions) == 1
 
 
 def test_risk_model_scores_held_out_orders(spark):
