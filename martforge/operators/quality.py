@@ -65,53 +65,60 @@ def _is_out_of_range(col: Column, dtype: T.DataType, lo: float, hi: float) -> Co
 
 
 def run_suite(df: DataFrame, suite: str, checks: list[Check]) -> DataFrame:
-    """Evaluate ``checks`` on ``df`` and return one report row per check."""
+    """Evaluate ``checks`` on ``df`` and return one report row per check.
+
+    The table is read once for the whole suite: not-null and range counts are
+    carried as partial counts through the grouping that the first uniqueness
+    check needs (or through one global aggregate when there is none), and the
+    totals are unpivoted into report rows. Further uniqueness checks, if any,
+    each need their own grouping.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     counted = [c for c in checks if c.expectation in ("not_null", "between")]
-    aggs = [F.count(F.lit(1)).alias("element_count")]
-    for i, check in enumerate(counted):
+    uniques = [c for c in checks if c.expectation == "unique"]
+    bad = []
+    for check in counted:
         col = F.col(f"`{check.column}`")
         dtype = types[check.column]
         if check.expectation == "not_null":
-            bad = _is_missing(col, dtype)
+            bad.append(_is_missing(col, dtype))
         else:
-            bad = _is_out_of_range(col, dtype, check.min_value, check.max_value)
-        aggs.append(F.count_if(bad).alias(f"c{i}"))
-    totals = df.agg(*aggs)
-    rows = []
-    for i, check in enumerate(counted):
-        rows.append(totals.select(
-            F.lit(check.expectation).alias("expectation"),
-            F.lit(check.column).alias("column"),
-            F.col("element_count"),
-            F.col(f"c{i}").alias("unexpected_count"),
-        ))
-    for check in checks:
-        if check.expectation != "unique":
-            continue
+            bad.append(_is_out_of_range(col, dtype, check.min_value, check.max_value))
+
+    if uniques:
+        first = F.col(f"`{uniques[0].column}`")
+        per_value = df.groupBy(first.alias("__v")).agg(
+            F.count(F.lit(1)).alias("__n"), *[F.count_if(b).alias(f"__c{i}") for i, b in enumerate(bad)])
+        totals = per_value.agg(
+            F.sum("__n").alias("element_count"),
+            *[F.sum(f"__c{i}").alias(f"c{i}") for i in range(len(bad))],
+            F.sum(F.when(F.col("__v").isNotNull() & (F.col("__n") > 1), F.col("__n"))).alias("u0"))
+    else:
+        totals = df.agg(F.count(F.lit(1)).alias("element_count"),
+                        *[F.count_if(b).alias(f"c{i}") for i, b in enumerate(bad)])
+    entries = [(c.expectation, c.column, f"c{i}") for i, c in enumerate(counted)]
+    if uniques:
+        entries.append(("unique", uniques[0].column, "u0"))
+    report = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(exp).alias("expectation"), F.lit(column).alias("column"),
+                 F.col("element_count").alias("element_count"),
+                 F.coalesce(F.col(count), F.lit(0)).alias("unexpected_count"))
+        for exp, column, count in entries])).alias("__r")).select("__r.*")
+    for check in uniques[1:]:
         col = F.col(f"`{check.column}`")
-        repeated = (df.where(col.isNotNull())
-                      .groupBy(col.alias("value"))
-                      .agg(F.count(F.lit(1)).alias("n"))
-                      .where(F.col("n") > 1)
-                      .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unexpected_count")))
-        rows.append(totals.select("element_count").crossJoin(repeated).select(
-            F.lit(check.expectation).alias("expectation"),
-            F.lit(check.column).alias("column"),
-            F.col("element_count"),
-            F.col("unexpected_count"),
-        ))
-    report = rows[0]
-    for extra in rows[1:]:
-        report = report.unionByName(extra)
+        grouped = df.groupBy(col.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+        report = report.unionByName(grouped.agg(
+            F.lit("unique").alias("expectation"), F.lit(check.column).alias("column"),
+            F.sum("__n").alias("element_count"),
+            F.coalesce(F.sum(F.when(F.col("__v").isNotNull() & (F.col("__n") > 1), F.col("__n"))),
+                       F.lit(0)).alias("unexpected_count")))
     return report.select(
         F.lit(suite).alias("suite"),
         "expectation",
         "column",
-        F.col("element_count").cast("long").alias("element_count"),
+        F.coalesce(F.col("element_count"), F.lit(0)).cast("long").alias("element_count"),
         F.col("unexpected_count").cast("long").alias("unexpected_count"),
-        (F.col("unexpected_count") == 0).alias("success"),
-    )
+        (F.col("unexpected_count") == 0).alias("success"))
 
 
 def failed_suites(report: DataFrame) -> list[str]:
