@@ -143,15 +143,18 @@ def customer_address_changes(silver_orders: DataFrame) -> DataFrame:
 
 
 def fx_rate_fallback(fx_rate_docs: DataFrame, run_days: list[date]) -> DataFrame:
-    """Rate per run day and converted currency, and whether the constant fallback applied."""
+    """Rate per run day and converted currency, and whether the constant fallback applied.
+
+    Each day's one-row rate frame is unpivoted into one row per currency.
+    """
     parts = []
     for day in run_days:
         rates = run_day_rates(fx_rate_docs, day)
-        for ccy in CONVERTED_CURRENCIES:
-            parts.append(rates.select(
-                F.lit(day).alias("run_date"), F.lit(ccy).alias("currency"),
-                F.col(f"rate_{ccy.lower()}").alias("rate"),
-                F.col(f"fallback_{ccy.lower()}").alias("fallback")))
+        parts.append(rates.select(F.explode(F.array(*[
+            F.struct(F.lit(day).alias("run_date"), F.lit(ccy).alias("currency"),
+                     F.col(f"rate_{ccy.lower()}").alias("rate"),
+                     F.col(f"fallback_{ccy.lower()}").alias("fallback"))
+            for ccy in CONVERTED_CURRENCIES])).alias("__r")).select("__r.*"))
     out = parts[0]
     for extra in parts[1:]:
         out = out.unionByName(extra)
