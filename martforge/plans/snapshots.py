@@ -42,10 +42,12 @@ def latest_row_per_key(silver_orders: DataFrame, project, key: str) -> DataFrame
 
 
 def customer_snapshot_input(silver_orders: DataFrame) -> DataFrame:
+    """One row per customer id: its nine customer columns as of its latest order."""
     return latest_row_per_key(silver_orders, customer_projection, "customer_id")
 
 
 def product_snapshot_input(silver_orders: DataFrame) -> DataFrame:
+    """One row per product id: its six product columns as of its latest order."""
     return latest_row_per_key(silver_orders, product_projection, "product_id")
 
 
