@@ -216,3 +216,18 @@ def test_extreme_before_crosses_blocks(spark):
         later = [v for kk, p, v in rows if kk == k and p > pos]
         assert before[(k, pos)] == (max(earlier) if earlier else None)
         assert after[(k, pos)] == (min(later) if later else None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 72 * 60)),
+                min_size=1, max_size=40))
+def test_with_previous_matches_brute_force(spark, rows):
+    from datetime import timedelta
+    base = datetime(2024, 1, 1)
+    data = [(k, base + timedelta(minutes=m), i) for i, (k, m) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k long, t timestamp_ntz, pos long")
+    got = {r["pos"]: r["prev_pos"] for r in with_previous(df, "k", ["t", "pos"], ["pos"], F.to_date("t"))
+           .select("pos", F.col("prev.pos").alias("prev_pos")).collect()}
+    for k, t, pos in data:
+        earlier = [(tt, p) for kk, tt, p in data if kk == k and (tt, p) < (t, pos)]
+        assert got[pos] == (max(earlier)[1] if earlier else None)
