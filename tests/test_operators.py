@@ -231,3 +231,18 @@ def test_with_previous_matches_brute_force(spark, rows):
     for k, t, pos in data:
         earlier = [(tt, p) for kk, tt, p in data if kk == k and (tt, p) < (t, pos)]
         assert got[pos] == (max(earlier)[1] if earlier else None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.floats(-5, 5, allow_nan=False)),
+                min_size=1, max_size=30))
+def test_stacked_ranks_match_brute_force(spark, rows):
+    from martforge.operators.ranking import count_strictly_below_many
+    data = [(i, a, b) for i, (a, b) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, a long, b double")
+    got = {r["id"]: (r["ra"], r["rb"]) for r in
+           count_strictly_below_many(df, "id", {"a": "ra", "b": "rb"}, buckets=4).collect()}
+    for i, a, b in data:
+        ra = None if a is None else sum(1 for _j, x, _y in data if x is not None and x < a)
+        rb = sum(1 for _j, _x, y in data if y < b)
+        assert got[i] == (ra, rb)
