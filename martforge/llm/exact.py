@@ -135,3 +135,11 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     return named.join(groups, ["level", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
+
+
+def drop_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``documents`` without the rows that ``exact_duplicates`` doesn't keep, with all their columns."""
+    dropped = exact_duplicates(documents, block_bytes).filter("not kept").select("doc_id", "text_sha256").distinct()
+    digest = F.sha2(F.coalesce(documents["text"].cast("binary"), F.lit(b"")), 256)
+    same = documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"])
+    return documents.join(dropped, same, "left_anti")

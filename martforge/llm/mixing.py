@@ -97,7 +97,7 @@ def mix_sources(
     seed: int = 0,
     shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
-    """What the mix takes of each row: ``doc_id, source, size, source_size, target, taken, passes, start, words``.
+    """What the mix takes of each row: ``doc_id, source, text_hash, size, source_size, target, taken, passes, start, words``.
 
     The mix takes the whole document ``passes`` times, and then ``words`` of its words from
     word ``start`` (from 0) on; a run that wraps around takes the words from the document's
@@ -168,3 +168,27 @@ def mix_sources(
             (ahead + wrapped).cast("long").alias("words"),
         )
     )
+
+
+def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
+    """The mix itself: ``documents`` with each row as often as the mix takes it, and with all columns.
+
+    ``settings`` are those of ``mix_sources``. Where only a part of a document is
+    taken, its text is that part's words with single spaces between them.
+    """
+    mix = mix_sources(documents, **settings).filter("taken > 0")
+    # Rows that repeat id and text would meet each other's counts; they share the largest.
+    part = F.max(F.struct("taken", "passes", "start", "words", "size")).alias("part")
+    mix = mix.groupBy("doc_id", "text_hash").agg(part)
+    same = documents["doc_id"].eqNullSafe(mix["doc_id"]) & (F.xxhash64(documents["text"]) == mix["text_hash"])
+    words = F.regexp_extract_all(documents["text"], F.lit(WORD), F.lit(0))
+    start, count, size = mix["part.start"], mix["part.words"], mix["part.size"]
+    wrapped = F.greatest(start + count - size, F.lit(0))
+    cut = F.array_join(
+        F.concat(F.slice(words, (start + 1).cast("int"), count.cast("int")), F.slice(words, F.lit(1), wrapped.cast("int"))), " "
+    )
+    whole = F.array_repeat(documents["text"], mix["part.passes"])
+    texts = F.when(count == 0, whole).when(count == size, F.array_repeat(documents["text"], mix["part.passes"] + 1))
+    texts = texts.otherwise(F.concat(whole, F.array(cut)))
+    others = [documents[name] for name in documents.columns if name != "text"]
+    return documents.join(mix, same).select(*others, F.explode(texts).alias("text")).select(*documents.columns)

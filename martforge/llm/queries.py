@@ -6,13 +6,16 @@ Each takes a session and the folder that holds the Parquet tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.exact import exact_duplicates
 from martforge.llm.labelled import held_out
+from martforge.llm.licences import scan_licences
 from martforge.llm.mixing import mix_sources
+from martforge.llm.neighbours import nearest_neighbours
 from martforge.llm.packing import pack_documents
+from martforge.llm.personal import PATTERN_KINDS, find_personal_data
 from martforge.llm.quality import fit_quality
 from martforge.llm.sequences import packed_sequences
 from martforge.llm.simhash import near_duplicates
@@ -70,3 +73,28 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Which sequence each piece of each document goes to, with as few sequences as possible."""
     return pack_documents(_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return scan_licences(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the strict matches, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    strict = F.filter("spans", lambda x: ~x["learned"])
+    digest = F.sha2(joined(strict), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, joined(F.col("spans")).alias("spans"))

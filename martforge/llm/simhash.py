@@ -209,15 +209,19 @@ def near_links(codes: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """Each row's fingerprint and group, as ``doc_id, fingerprint, component_id``.
+    """Each row's fingerprint and group, as ``doc_id, fingerprint, component_id, text_hash``.
 
     Rows are linked when their fingerprints differ in at most ``most_bits`` bits,
     and ``component_id`` is the smallest id reachable over links. Fingerprints are
     compared once each, however many rows share them. NULL and empty texts have
     fingerprint zero and are linked like any other. A group in which every id is
-    NULL has a NULL component. Other columns of ``documents`` are not used.
+    NULL has a NULL component. ``text_hash`` tells apart the texts of a repeated id.
+    Other columns of ``documents`` are not used.
     """
-    rows = store(documents.select("doc_id", fingerprint("text", shingle_words).alias("code")), "fingerprints")
+    rows = store(
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text", shingle_words).alias("code")),
+        "fingerprints",
+    )
     codes = store(rows.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
     components = connected_components(near_links(codes, most_bits))
     linked = codes.join(components.withColumnRenamed("node", "code"), "code", "left")
@@ -225,5 +229,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = linked.join(smallest, "component").select("code", "component_id")
     return rows.join(named, "code").select(
-        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id", "text_hash"
+    )
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """``documents`` with one row of each group, that of the smallest id, and with all columns."""
+    dropped = (
+        near_duplicates(documents, shingle_words, most_bits)
+        .filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct()
     )
+    same = documents["doc_id"].eqNullSafe(dropped["doc_id"])
+    return documents.join(dropped, same & (F.xxhash64(documents["text"]) == dropped["text_hash"]), "left_anti")
