@@ -50,15 +50,17 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def name_values(rows: DataFrame) -> DataFrame:
     """Replace each ``value`` (binary) by ``name``, its rank among all distinct values.
 
-    The sort also goes by document, so a value that a large share of the rows hold is
-    spread over as many tasks as it needs. A range that begins with the value
-    its predecessor ends with goes on with that name.
+    Values are sorted by their first bytes and then by digest, so that the sample that sets
+    the sort's ranges stays small, and are compared as a whole. The sort also goes
+    by document, so a value that a large share of the rows hold is spread over as
+    many tasks as it needs. A range that begins with the value its predecessor
+    ends with goes on with that name.
     """
     id_type = dict(rows.dtypes)["doc_id"]
     schema = (
         f"doc_id {id_type}, text_hash long, place long, blocks long, part int, rank long, first binary, last binary"
     )
-    order = ["value", "text_hash", "doc_id", "place"]
+    order = [F.substring("value", 1, 16), F.unhex(F.sha2("value", 256)), "text_hash", "doc_id", "place"]
     ranked = store(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_rank, schema), "names")
     offsets, total, before = [], 0, None
     for range_ in ranked.filter("first is not null").select("part", "rank", "first", "last").orderBy("part").collect():
