@@ -43,7 +43,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     ordered = np.sort(lengths)
     sums = np.concatenate([[0], np.cumsum(ordered)])
     half = np.searchsorted(ordered, capacity // 2, "right")
-    for t in np.unique(ordered[:half]):
+    for t in np.unique(np.append(0, ordered[:half])):
         large = np.searchsorted(ordered, capacity - t, "right")
         middle = large - half
         room = middle * capacity - (sums[large] - sums[half])

@@ -140,7 +140,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most_labelled_rows: int
         .join(F.broadcast(chosen), "doc_id")
         .select("text", "target", "doc_id")
         .mapInPandas(_features, "buckets array<int>, counts array<float>, target int")
-        .toPandas()
+        .toArrow().to_pandas()
     )
     # Tasks may end in any order; a fixed order makes reruns agree.
     found = [(np.asarray(b), np.asarray(c, float), t) for b, c, t in rows.itertuples(index=False)]

@@ -177,11 +177,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labelled_rows: in
         .groupBy("shared", "gram")
         .agg(
             F.min("history").alias("history"), F.min("short").alias("short"),
-            F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+            F.sum("toxic").cast("float").alias("toxic"), F.sum("ordinary").cast("float").alias("ordinary"),
         )
-        .toPandas()
+        .toArrow()
     )
-    model = _ratios(counts)
+    model = _ratios(counts.to_pandas(self_destruct=True))
     unseen = texts.join(F.broadcast(chosen.filter(fold("doc_id") == CALIBRATION_FOLD)), "doc_id")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,6 +189,6 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labelled_rows: in
         for batch in batches:
             yield pd.DataFrame({"figure": model.figures(table, batch["text"]), "target": batch["target"]})
 
-    measured = unseen.select("text", "target").mapInPandas(measure, "figure double, target int").toPandas()
+    measured = unseen.select("text", "target").mapInPandas(measure, "figure double, target int").toArrow().to_pandas()
     model.slope, model.intercept = fit_logistic(measured["figure"].to_numpy(), measured["target"].to_numpy())
     return model
