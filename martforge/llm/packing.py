@@ -134,7 +134,9 @@ def _epoch(number: int, capacity: int) -> Callable[[Iterator[pd.DataFrame]], Ite
 def pack_lengths(groups: DataFrame, capacity: int) -> DataFrame:
     """Pack each row's ``lengths`` (array) for itself: ``group, bins``, each item's bin number from 0."""
     result = "group long, home int, bins array<int>, used int, proven boolean"
-    first = groups.select("group", "lengths", F.lit(0).alias("island")).repartition("group")
+    # Few bytes take long to pack, so the number of tasks is given and not left to their size.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = groups.select("group", "lengths", F.lit(0).alias("island")).repartition(tasks, "group")
     solved = store(first.mapInPandas(_epoch(0, capacity), result), "islands")
     found, running = solved.filter("proven"), solved.filter("not proven")
     for number in range(1, EPOCHS + 1):
@@ -144,7 +146,7 @@ def pack_lengths(groups: DataFrame, capacity: int) -> DataFrame:
         if number > 1:  # an island goes on with its own elite and that of the island before it
             moved = moved.filter(F.pmod(F.col("island") - F.col("home"), F.lit(ISLANDS)) <= 1)
         elites = moved.groupBy("group", "island").agg(F.sort_array(F.collect_list("bins")).alias("elites"))
-        islands = elites.join(groups, "group").repartition("group", "island")
+        islands = elites.join(groups, "group").repartition(tasks, "group", "island")
         running = store(islands.mapInPandas(_epoch(number, capacity), result), "islands")
     best = F.min_by("bins", F.struct("used", "home")).alias("bins")
     return found.unionByName(running).groupBy("group").agg(best)
