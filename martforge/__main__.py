@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
                          help="record a failing quality gate instead of stopping")
     stream = sub.add_parser("stream")
     stream.add_argument("--landing", required=True)
+    stream.add_argument("--stream-dir", required=True, help="keeps the stream's tables and its checkpoint")
     job = sub.add_parser("job")
     job.add_argument("name")
     job.add_argument("--landing", required=True)
@@ -41,12 +42,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "reports":
         result = batch.publish_reports(spark, args.landing, args.warehouse, args.as_of)
     elif args.command == "stream":
-        result = stream_jobs.stream_orders_silver(spark, args.landing)
+        layout = stream_jobs.run_order_stream(spark, args.landing, args.stream_dir)
+        print(f"Streaming Silver orders: {layout.silver}")
+        return
     else:
         fn = getattr(jobs, args.name, None) or getattr(stream_jobs, args.name)
         fn(spark, args.landing).write.mode("overwrite").parquet(args.output)
         return
-    result.show(100, truncate=False)
+    result.show(result.count(), truncate=False)
 
 
 if __name__ == "__main__":

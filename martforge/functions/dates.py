@@ -13,8 +13,12 @@ ORDER_TIME_FORMATS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
 
 def parse_order_time(text: Column) -> Column:
     """Parse order or shipping time text to a timestamp without zone; NULL when unreadable."""
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in ORDER_TIME_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    # Read as UTC and counted from the epoch, so the session's zone, with its
+    # missing and repeated hours, plays no part.
+    parsed = [F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(fmt + "X")) for fmt in ORDER_TIME_FORMATS]
+    seconds = F.unix_seconds(F.coalesce(*parsed)).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
+from martforge.functions.values import nans_to_nulls
 from martforge.operators.joins import frequent_keys
 from martforge.operators.quality import QualityGateFailed, failed_suites
 from martforge.plans import audits, marts, reports, silver, staging, suites
@@ -26,7 +27,7 @@ from martforge.plans.snapshots import (CUSTOMER_CHECK_COLUMNS, PRODUCT_CHECK_COL
                                        product_snapshot_input)
 from martforge.sources import fx
 from martforge.sources.csv import extract_summary, write_csv
-from martforge.sources.landing import read_landing
+from martforge.sources.landing import read_exported, read_landing
 from martforge.sources.tables import observe_rows, read_table, write_counted, write_overwrite
 
 log = logging.getLogger(__name__)
@@ -36,11 +37,14 @@ def landing_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame
     return {name: read_landing(spark, landing_dir, name) for name in names}
 
 
+def exported_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    """The landing table of each Bronze entity with its values unchanged."""
+    return {entity: read_exported(spark, landing_dir, table) for entity, table in BRONZE_ENTITIES}
+
+
 def bronze_tables(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
     """Write the four Bronze tables; one row per entity with rows written and cleaned names."""
-    landing = landing_tables(spark, landing_dir)
-    written = write_bronze({entity: landing[table] for entity, table in BRONZE_ENTITIES},
-                           f"{warehouse}/bronze")
+    written = write_bronze(exported_tables(spark, landing_dir), f"{warehouse}/bronze")
     return load_summary(spark, written)
 
 
@@ -55,7 +59,7 @@ def silver_tables(spark: SparkSession, bronze_root: str, fx_rate_docs: DataFrame
     """
     observed = {}
     for entity, _table, _key in silver.ENTITY_KEYS:
-        observed[entity] = observe_rows(read_table(spark, f"{bronze_root}/{entity}"))
+        observed[entity] = observe_rows(nans_to_nulls(read_table(spark, f"{bronze_root}/{entity}")))
     source = {entity: frame for entity, (frame, _obs) in observed.items()}
     built = {
         "orders": silver.silver_orders(source["orders"], fx_rate_docs, as_of),
@@ -97,7 +101,7 @@ def run_nightly_batch(spark: SparkSession, landing_dir: str, warehouse: str,
     if failed and enforce_gate:
         raise QualityGateFailed(failed, recorded)
 
-    write_bronze({entity: landing[table] for entity, table in BRONZE_ENTITIES}, f"{warehouse}/bronze")
+    write_bronze(exported_tables(spark, landing_dir), f"{warehouse}/bronze")
     silver_tables(spark, f"{warehouse}/bronze", landing["fx_rate_docs"], f"{warehouse}/silver", as_of)
     load_raw_tables(spark, f"{warehouse}/silver", f"{warehouse}/raw")
 
@@ -201,7 +205,7 @@ def raw_load(spark: SparkSession, landing_dir: str, warehouse: str,
     """Build Bronze and Silver, then copy the four Silver tables into all-text RAW tables."""
     landing = landing_tables(spark, landing_dir)
     as_of = resolve_run_time(spark, landing["fx_rate_docs"], as_of)
-    write_bronze({entity: landing[table] for entity, table in BRONZE_ENTITIES}, f"{warehouse}/bronze")
+    write_bronze(exported_tables(spark, landing_dir), f"{warehouse}/bronze")
     silver_tables(spark, f"{warehouse}/bronze", landing["fx_rate_docs"], f"{warehouse}/silver", as_of)
     return load_raw_tables(spark, f"{warehouse}/silver", f"{warehouse}/raw")
 

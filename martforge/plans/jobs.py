@@ -7,33 +7,48 @@ jobs that write tables do so under ``martforge.session.storage_root``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martforge.plans import audits, batch, bronze, reports, risk_model, silver, suites
 from martforge.plans.context import Pipeline
-from martforge.session import new_run_dir
+from martforge.session import new_run_dir, storage_root
 from martforge.sources import fx
+from martforge.sources.landing import read_exported
+from martforge.sources.tables import write_counted
+
+log = logging.getLogger(__name__)
 
 
 # Silver layer
+def _write_silver(spark: SparkSession, landing_dir: str, entity: str) -> DataFrame:
+    """Build one Silver table, replace its earlier version and return what was written."""
+    path = f"{storage_root(spark)}/silver/{entity}"
+    before = read_exported(spark, landing_dir, dict(bronze.BRONZE_ENTITIES)[entity]).count()
+    after = write_counted(getattr(Pipeline(spark, landing_dir), f"silver_{entity}"), path)
+    log.info("Silver %s: %d rows before deduplication, %d after", entity, before, after)
+    return spark.read.parquet(path)
+
+
 def silver_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """First line per order with parsed time, calendar parts, USD/GBP/EUR values and a stamp."""
-    return Pipeline(spark, landing_dir).silver_orders
+    """Write first line per order with parsed time, calendar parts, USD/GBP/EUR values and a stamp."""
+    return _write_silver(spark, landing_dir, "orders")
 
 
 def silver_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """First row per return id with the return's age in days and a stamp."""
-    return Pipeline(spark, landing_dir).silver_returns
+    """Write the first row per return id with the return's age in days and a stamp."""
+    return _write_silver(spark, landing_dir, "returns")
 
 
 def silver_complaints(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """First row per complaint id with a boolean resolved flag and a stamp."""
-    return Pipeline(spark, landing_dir).silver_complaints
+    """Write the first row per complaint id with a boolean resolved flag and a stamp."""
+    return _write_silver(spark, landing_dir, "complaints")
 
 
 def silver_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """First row per store id with a parsed opening date and a stamp."""
-    return Pipeline(spark, landing_dir).silver_stores
+    """Write the first row per store id with a parsed opening date and a stamp."""
+    return _write_silver(spark, landing_dir, "stores")
 
 
 # Staging models
@@ -226,7 +241,7 @@ def customer_key_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def duplicate_export_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Groups of order lines the export repeated, equal in all columns but position."""
-    return audits.duplicate_export_lines(Pipeline(spark, landing_dir).order_lines)
+    return audits.duplicate_export_lines(read_exported(spark, landing_dir, "order_lines"))
 
 
 def line_grain_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from martforge.functions.dates import days_between, month_start, parse_order_tim
 from martforge.functions.flags import price_tier
 from martforge.operators.ranking import count_strictly_below_many
 from martforge.operators.sequence import with_previous
+from martforge.session import new_run_dir
+from martforge.sources.tables import write_overwrite
 
 
 def _dated(silver_orders: DataFrame) -> DataFrame:
@@ -204,7 +206,8 @@ def repeat_purchase_gaps(silver_orders: DataFrame) -> DataFrame:
 
 
 def _score(worse: Column, n: Column) -> Column:
-    return F.least(F.lit(1) + F.floor(F.lit(5) * worse / n), F.lit(5)).cast("long")
+    # least() would skip a NULL count and give the top score.
+    return F.when(worse.isNotNull(), F.least(F.lit(1) + F.floor(F.lit(5) * worse / n), F.lit(5))).cast("long")
 
 
 def rfm_scores(silver_orders: DataFrame, as_of: datetime) -> DataFrame:
@@ -223,6 +226,11 @@ def rfm_scores(silver_orders: DataFrame, as_of: datetime) -> DataFrame:
                             F.floor(days_between(as_of_ts, F.col("__last"))).cast("long").alias("recency_days"),
                             "frequency", "monetary")
                     .withColumn("__neg_recency", -F.col("recency_days")))
+    # Customers are found again by their values. A sum of doubles can differ in
+    # its last digit when it is computed again, so the figures are stored first.
+    path = new_run_dir(silver_orders.sparkSession, "rfm_scores")
+    write_overwrite(per_customer, path)
+    per_customer = silver_orders.sparkSession.read.schema(per_customer.schema).parquet(path)
     ranked = count_strictly_below_many(per_customer, "customer_id", {
         "__neg_recency": "__r_worse", "frequency": "__f_worse", "monetary": "__m_worse"})
     total = per_customer.agg(F.count(F.lit(1)).alias("__n"))
@@ -298,11 +306,11 @@ def category_return_rate(silver_orders: DataFrame, silver_returns: DataFrame) ->
     orders = silver_orders.select(F.col("order_id").cast("string").alias("order_key"), "category_name")
     refunds = (silver_returns.where(F.col("order_id").isNotNull())
                .groupBy(F.col("order_id").alias("order_key"))
-               .agg(F.sum("refund_amount").alias("refunds")))
+               .agg(F.count(F.lit(1)).alias("returns"), F.sum("refund_amount").alias("refunds")))
     joined = orders.join(refunds, "order_key", "left")
     return (joined.groupBy("category_name")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.count("refunds").alias("returned_orders"),
+                 F.count("returns").alias("returned_orders"),
                  F.sum("refunds").alias("refund_total"))
             .select("category_name", "orders", "returned_orders",
                     _ratio(F.col("returned_orders"), F.col("orders")).alias("return_rate"),

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from martforge.plans import jobs
+from martforge.plans.context import Pipeline
 from tests.conftest import data_dir
 
 PLAN_JOBS = [
@@ -32,7 +33,7 @@ def test_no_python_evaluation(spark, name):
 
 
 def test_run_day_rates_are_broadcast_and_pruned(spark):
-    plan = physical_plan(jobs.silver_orders(spark, data_dir("sf0.01")))
+    plan = physical_plan(Pipeline(spark, data_dir("sf0.01")).silver_orders)
     assert "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
     assert "WindowGroupLimit" in plan
 
