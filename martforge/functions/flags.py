@@ -18,11 +18,6 @@ def upper_is_true(text: Column) -> Column:
     return F.upper(text).eqNullSafe(F.lit("TRUE"))
 
 
-def boolean_text(flag: Column) -> Column:
-    """The text True or False of a boolean; NULL stays NULL."""
-    return F.when(flag, F.lit("True")).when(~flag, F.lit("False"))
-
-
 def price_tier(price: Column) -> Column:
     """Budget below 50, Mid-range from 50 to 200 inclusive, Premium otherwise (NULL too)."""
     return (F.when(price < 50, F.lit("Budget"))

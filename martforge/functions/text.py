@@ -2,29 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, types as T
 
 from martforge.functions.values import quote
 
 
-def as_text(col: Column, dtype: T.DataType) -> Column:
-    """Text of a value that reads back as the same value; NULL stays NULL.
+def text_expression(name: str, dtype: T.DataType) -> str:
+    """One column as text that reads back as the same value, as a SQL expression; NULL stays NULL.
 
     Booleans become True or False, dates yyyy-MM-dd, timestamps
     yyyy-MM-dd HH:mm:ss, integers their digits, decimals keep their scale and
     doubles use the shortest text that parses back to the same double.
     """
-    if isinstance(dtype, T.BooleanType):
-        return F.when(col, F.lit("True")).when(~col, F.lit("False"))
-    if isinstance(dtype, T.DateType):
-        return F.date_format(col, "yyyy-MM-dd")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
-    return col.cast("string")
-
-
-def text_expression(name: str, dtype: T.DataType) -> str:
-    """The SQL form of ``as_text`` for one column."""
     col = quote(name)
     if isinstance(dtype, T.BooleanType):
         return f"CASE WHEN {col} THEN 'True' WHEN NOT {col} THEN 'False' END AS {col}"

@@ -40,8 +40,3 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 def refund_rate_pct(refund: Column, order_value: Column) -> Column:
     """Refund as a percentage of the order value, rounded half away from zero to 2 places."""
     return F.round(safe_ratio(refund, order_value) * F.lit(100.0), 2)
-
-
-def sum_or_null(col: Column) -> Column:
-    """Sum of non-NULL values; NULL when there are none (Spark's default)."""
-    return F.sum(col)

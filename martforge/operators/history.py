@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 from martforge.operators.dedup import keep_first
+from martforge.sources.tables import append_counted
 
 SCD_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
@@ -130,8 +131,4 @@ def append_if_absent(spark, path: str, incoming: DataFrame, key: str, order_by:
     new_rows = (fresh.withColumn("__k", F.struct(F.col(key)))
                      .join(existing, "__k", "left_anti")
                      .select(*target.columns))
-    staged = new_rows.checkpoint() if spark.sparkContext.getCheckpointDir() else new_rows
-    count = staged.count()
-    if count:
-        staged.write.mode("append").parquet(path)
-    return count
+    return append_counted(new_rows, path)

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from martforge.operators.joins import left_join_outside_nulls
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("suite", T.StringType(), False),
     T.StructField("expectation", T.StringType(), False),
@@ -121,6 +123,36 @@ def run_suite(df: DataFrame, suite: str, checks: list[Check]) -> DataFrame:
         (F.col("unexpected_count") == 0).alias("success"))
 
 
+def with_failures(df: DataFrame, checks: list[Check], position: str) -> DataFrame:
+    """``df`` plus ``failed``: the checks each row fails, as sorted ``column expectation`` texts.
+
+    ``unique`` fails only the rows behind the first good one: a row passes when no
+    row of the same value with a smaller ``position`` passes all other checks. NULLs
+    are not compared. Only values that occur more than once enter the join, so a
+    table of mostly unique ids moves little.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    failures = []
+    for check in (c for c in checks if c.expectation != "unique"):
+        col, dtype = F.col(f"`{check.column}`"), types[check.column]
+        bad = (_is_missing(col, dtype) if check.expectation == "not_null"
+               else _is_out_of_range(col, dtype, check.min_value, check.max_value))
+        failures.append(F.when(bad, F.lit(f"{check.column} {check.expectation}")))
+    marked = df.withColumn("failed", F.array_compact(F.array(*failures)))
+    good = F.size("failed") == 0
+    repeats = []
+    for i, check in enumerate(c for c in checks if c.expectation == "unique"):
+        col, value, first = F.col(f"`{check.column}`"), f"__value{i}", f"__first{i}"
+        firsts = (marked.withColumn("__good", good).where(col.isNotNull()).groupBy(col.alias(value))
+                  .agg(F.count(F.lit(1)).alias("__n"), F.min(F.when(F.col("__good"), F.col(position))).alias(first))
+                  .where(F.col("__n") > 1).drop("__n"))
+        repeats.append((F.col(first) < F.col(position), f"{check.column} unique", value, first))
+        marked = left_join_outside_nulls(marked, firsts, col, col == F.col(value))
+    extra = F.array_compact(F.array(*[F.when(late, F.lit(name)) for late, name, _, _ in repeats])) if repeats else None
+    failed = F.concat("failed", extra) if repeats else F.col("failed")
+    return marked.select(*[F.col(f"`{c}`") for c in df.columns], F.array_sort(failed).alias("failed"))
+
+
 def failed_suites(report: DataFrame) -> list[str]:
     """Names of suites with a failing check; collects at most one row per suite."""
     rows = (report.groupBy("suite")

@@ -48,6 +48,24 @@ def orphan_returns(silver_returns: DataFrame, stg_orders: DataFrame) -> DataFram
     return joined.where(~exact).select("return_id", "order_id", cause.alias("cause"))
 
 
+# Source lines per slice in which a return id's successive exports are compared.
+EXPORT_SLICE = 100_000
+
+
+def return_reason_changes(order_returns: DataFrame) -> DataFrame:
+    """Each export of a return whose reason differs from that of the export before it.
+
+    Reasons compare exactly, NULL equal only to NULL.
+    """
+    exports = with_previous(order_returns.select("return_id", "source_line", "return_reason"),
+                            "return_id", ["source_line"], ["source_line", "return_reason"],
+                            F.floor(F.col("source_line") / F.lit(EXPORT_SLICE)))
+    changed = ~F.col("return_reason").eqNullSafe(F.col("prev.return_reason"))
+    return exports.where(F.col("prev").isNotNull() & changed).select(
+        "return_id", "source_line", F.col("prev.return_reason").alias("old_reason"),
+        F.col("return_reason").alias("new_reason"))
+
+
 def complaining_customer_value(silver_complaints: DataFrame, silver_orders: DataFrame) -> DataFrame:
     """Complaints, unresolved complaints, orders and USD value of customers who complained."""
     complaints = (silver_complaints.groupBy("customer_id")

@@ -1,7 +1,7 @@
 """The daily batch and the jobs that write layer tables.
 
 Order of the nightly run: quality gate on the landing tables, Bronze, Silver,
-RAW, staging views, snapshots, analytics tables. A failing step stops the run
+RAW, staging views, snapshots, analytics tables, tests of their keys. A failing step stops the run
 before any later step writes. Every table lands under one warehouse folder
 at a stable path, and every stamp and age uses one run time, so a second run
 with the same run time rewrites the same tables with the same contents.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 from martforge.functions.values import nans_to_nulls
 from martforge.operators.joins import frequent_keys
 from martforge.operators.quality import QualityGateFailed, failed_suites
-from martforge.plans import audits, marts, reports, silver, staging, suites
+from martforge.plans import audits, marts, reports, schema_tests, silver, staging, suites
 from martforge.plans.bronze import BRONZE_ENTITIES, load_summary, write_bronze
 from martforge.plans.context import Pipeline, resolve_run_time
 from martforge.phases import run_phase
@@ -150,6 +150,12 @@ def run_nightly_batch(spark: SparkSession, landing_dir: str, warehouse: str,
     order = ["dim_customers", "dim_products", "dim_stores", "dim_dates", "fct_orders", "fct_returns",
              "fct_shipping_performance"]
     published += [(name, written[name]) for name in order]
+
+    tested = schema_tests.star_schema_tests({name: read_table(spark, f"{warehouse}/analytics/{name}") for name in order})
+    write_overwrite(tested, f"{warehouse}/star_schema_tests")
+    for row in spark.read.parquet(f"{warehouse}/star_schema_tests").where("NOT passed").collect():
+        log.warning("%s.%s: %d of %d rows fail %s", row["table_name"], row["column"], row["failures"],
+                    row["tested"], row["test"])
     return rows_table(spark, published)
 
 

@@ -8,15 +8,18 @@ jobs that write tables do so under ``martforge.session.storage_root``.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from martforge.plans import audits, batch, bronze, reports, risk_model, silver, suites
+from martforge.phases import run_phase
+from martforge.plans import (audits, batch, bronze, forecast, quarantine, reports, risk_model, schema_tests, silver,
+                             suites)
 from martforge.plans.context import Pipeline
 from martforge.session import new_run_dir, storage_root
 from martforge.sources import fx
 from martforge.sources.landing import read_exported
-from martforge.sources.tables import write_counted
+from martforge.sources.tables import write_counted, write_overwrite
 
 log = logging.getLogger(__name__)
 
@@ -374,3 +377,45 @@ def complaint_rate_by_late_orders(spark: SparkSession, landing_dir: str) -> Data
     """Customers, complaining customers and complaint rate by number of late orders."""
     run = Pipeline(spark, landing_dir)
     return reports.complaint_rate_by_late_orders(run.silver_orders, run.silver_complaints)
+
+
+def products_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
+    return reports.products_bought_together(Pipeline(spark, landing_dir).order_lines)
+
+
+def currency_effect_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly sales per tracked currency at the order days' rates and at the run day's."""
+    run = Pipeline(spark, landing_dir)
+    return reports.currency_effect_monthly(run.silver_orders, run.fx_rate_docs, run.as_of.date())
+
+
+def return_reason_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Returns whose reason changed from one export to the next."""
+    return audits.return_reason_changes(read_exported(spark, landing_dir, "order_returns"))
+
+
+def quarantine_landing_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write clean and rejected landing rows apart; the rejected rows and the checks they fail."""
+    return quarantine.split_landing(spark, landing_dir, new_run_dir(spark, "landing_split"))
+
+
+def star_schema_tests(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Missing keys, repeated keys and dangling references of the star schema.
+
+    Builds and stores the tested columns of every table first, as several tests read each.
+    """
+    run, root = Pipeline(spark, landing_dir), new_run_dir(spark, "star_schema")
+    run_phase({name: (lambda frame=getattr(run, name).select(*schema_tests.tested_columns(name)), name=name:
+                      write_overwrite(frame, f"{root}/{name}")) for name in schema_tests.KEYS})
+    return schema_tests.star_schema_tests({name: spark.read.parquet(f"{root}/{name}") for name in schema_tests.KEYS})
+
+
+# The eight weeks that stock is planned for.
+FORECAST_FROM = date(2023, 11, 6)
+FORECAST_WEEKS = 8
+
+
+def demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Forecast and actual weekly units per product category."""
+    return forecast.demand_forecast(Pipeline(spark, landing_dir).order_lines, FORECAST_FROM, FORECAST_WEEKS)

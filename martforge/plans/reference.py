@@ -15,7 +15,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 # Files that only serve as building blocks for other queries.
-LAYER_ONLY = {"order_lines_clean", "run_rates", "stream_decoded", "stream_kept"}
+LAYER_ONLY = {"order_lines_clean", "run_rates", "stream_decoded", "stream_kept", "stream_all_decoded"}
 
 
 def _body(name: str) -> str:

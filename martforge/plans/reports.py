@@ -7,7 +7,7 @@ customer's orders into one task.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -16,6 +16,7 @@ from martforge.functions.flags import price_tier
 from martforge.operators.ranking import count_strictly_below_many
 from martforge.operators.sequence import with_previous
 from martforge.session import new_run_dir
+from martforge.sources.fx import TRACKED_CURRENCIES, daily_rates
 from martforge.sources.tables import write_overwrite
 
 
@@ -357,3 +358,54 @@ def complaint_rate_by_late_orders(silver_orders: DataFrame, silver_complaints: D
                  F.count("__complained").alias("complaining_customers"))
             .select("late_orders", "customers", "complaining_customers",
                     _ratio(F.col("complaining_customers"), F.col("customers")).alias("complaint_rate")))
+
+
+def products_bought_together(order_lines: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than by chance.
+
+    ``lift`` is the share of orders holding both over the product of their own
+    shares: 1 is chance. Repeated lines and quantities don't matter.
+    """
+    held = order_lines.where("order_id IS NOT NULL AND product_card_id IS NOT NULL").select(
+        "order_id", F.col("product_card_id").alias("product_a")).distinct()
+    # An order holds a handful of products, so this join only multiplies rows a little.
+    pairs = (held.join(held.withColumnRenamed("product_a", "product_b"), "order_id")
+             .where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    orders_a = held.groupBy("product_a").agg(F.count(F.lit(1)).alias("orders_a"))
+    orders_b = orders_a.withColumnsRenamed({"product_a": "product_b", "orders_a": "orders_b"})
+    total = F.broadcast(held.agg(F.count_distinct("order_id").alias("__n")))
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (pairs.join(orders_a, "product_a").join(orders_b, "product_b").crossJoin(total)
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * F.col("__n") / expected).alias("lift")))
+
+
+def currency_effect_monthly(silver_orders: DataFrame, fx_rate_docs: DataFrame, run_day: date) -> DataFrame:
+    """Monthly sales in each tracked currency at the order days' rates and at the run day's.
+
+    A day's rate is the latest known by then. Orders from before a currency's first
+    rate count as ``unrated`` and are in neither sum. Orders are summed per day first,
+    so what is matched with rates is one row per day and currency.
+    """
+    days = (silver_orders.where("order_date IS NOT NULL AND sales IS NOT NULL")
+            .groupBy(F.col("order_date").cast("date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("__n"), F.sum("sales").alias("__sales")))
+    rates = daily_rates(fx_rate_docs)
+    run_rates = (rates.where(F.col("run_date") <= F.lit(run_day))
+                 .groupBy("currency").agg(F.max_by("rate", "run_date").alias("__run_rate")))
+    currencies = F.explode(F.array(*[F.lit(c) for c in TRACKED_CURRENCIES])).alias("currency")
+    events = days.select(currencies, "day", "__n", "__sales").unionByName(
+        rates.select("currency", F.col("run_date").alias("day"), "rate"), allowMissingColumns=True)
+    # Peers of the same day are in the frame, so a day's own rate counts.
+    known = Window.partitionBy("currency").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rated = (events.withColumn("__rate", F.last("rate", ignorenulls=True).over(known))
+             .where(F.col("__n").isNotNull())
+             # At most one row per tracked currency.
+             .join(F.broadcast(run_rates), "currency", "left"))
+    has_rate = F.col("__rate").isNotNull()
+    return (rated.groupBy(month_start(F.col("day")).alias("month_start"), "currency")
+            .agg(F.sum(F.when(has_rate, F.col("__n")).otherwise(0)).alias("orders"),
+                 F.sum(F.when(has_rate, 0).otherwise(F.col("__n"))).alias("unrated"),
+                 F.sum(F.col("__sales") * F.col("__rate")).alias("at_day_rates"),
+                 F.sum(F.when(has_rate, F.col("__sales") * F.col("__run_rate"))).alias("at_run_rate")))

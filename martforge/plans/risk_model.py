@@ -15,6 +15,8 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAsse
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+from martforge.sources.tables import write_overwrite
+
 CATEGORICAL = ("shipping_mode", "market")
 NUMERIC = ("days_for_shipment_scheduled", "order_item_quantity")
 LABEL = "late_delivery_risk"
@@ -43,8 +45,7 @@ def build_pipeline() -> MLPipeline:
     return MLPipeline(stages=[*indexers, encoder, imputer, assembler, model])
 
 
-def train(silver_orders: DataFrame) -> PipelineModel:
-    frame = model_frame(silver_orders)
+def train(frame: DataFrame) -> PipelineModel:
     training = frame.where(~F.col("holdout") & F.col("label").isNotNull())
     return build_pipeline().fit(training)
 
@@ -70,11 +71,15 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def late_delivery_risk(silver_orders: DataFrame, model_path: str) -> DataFrame:
-    """Train on four fifths of the orders, store the model and score the held-out fifth."""
-    model = save_and_reload(train(silver_orders), model_path)
-    holdout = model_frame(silver_orders).where(F.col("holdout"))
-    return score(model, holdout)
+def late_delivery_risk(silver_orders: DataFrame, root: str) -> DataFrame:
+    """Train on four fifths of the orders, store the model and score the held-out fifth.
+
+    The features are stored first, below ``root`` like the model: training reads
+    them many times.
+    """
+    write_overwrite(model_frame(silver_orders), f"{root}/features")
+    frame = silver_orders.sparkSession.read.parquet(f"{root}/features")
+    return score(save_and_reload(train(frame), f"{root}/model"), frame.where(F.col("holdout")))
 
 
 def holdout_accuracy(scored: DataFrame) -> DataFrame:

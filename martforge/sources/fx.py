@@ -58,6 +58,14 @@ def rate_history(fx_rate_docs: DataFrame) -> DataFrame:
     return exploded.select("run_date", "payload_date", "currency", "rate")
 
 
+def daily_rates(fx_rate_docs: DataFrame) -> DataFrame:
+    """One rate per tracked currency and run day: that of the last file, by name, which has one."""
+    rates = readable_documents(fx_rate_docs).select(
+        "run_date", "file_name", F.explode(tracked_rates(F.col("doc.rates"))).alias("currency", "rate"))
+    return (rates.where(F.col("rate").isNotNull() & ~F.isnan("rate"))
+            .groupBy("currency", "run_date").agg(F.max_by("rate", "file_name").alias("rate")))
+
+
 def run_day_rates(fx_rate_docs: DataFrame, run_day: date,
                   currencies: tuple[str, ...] = CONVERTED_CURRENCIES) -> DataFrame:
     """Exactly one row: the rate per currency that a run on ``run_day`` applies.

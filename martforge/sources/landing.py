@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.functions.values import nans_to_nulls
 
 LANDING_TABLES = (
-    "order_lines", "order_events", "order_returns", "customer_complaints", "store_regions",
-    "fx_rate_docs",
+    "order_lines", "order_events", "order_events_later", "order_returns", "customer_complaints",
+    "store_regions", "fx_rate_docs",
 )
 
 

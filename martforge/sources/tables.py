@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
@@ -12,18 +13,15 @@ class EmptyLocation(FileNotFoundError):
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The table stored at ``path``; raises when the location has no data files.
+    """The table stored at ``path``; raises when the location is missing or has no data files.
 
-    An empty directory read with a declared schema would silently give zero
-    rows, so the check looks at the files the scan would read.
+    No schema is declared, so Spark needs a file to read it from: an empty folder
+    is an error and not a table without rows.
     """
     try:
-        df = spark.read.format(fmt).load(path)
-    except Exception as exc:  # missing path or no files to infer a schema from
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as exc:
         raise EmptyLocation(f"no table files at {path}") from exc
-    if not df.inputFiles():
-        raise EmptyLocation(f"no table files at {path}")
-    return df
 
 
 def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
@@ -35,6 +33,13 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def append_counted(df: DataFrame, path: str) -> int:
+    """Append to the Parquet table at ``path`` and return the rows written, counted as in ``write_counted``."""
+    observed, observation = observe_rows(df)
+    observed.write.mode("append").parquet(path)
+    return int(observation.get["rows"])
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` and return the rows written.
