@@ -145,7 +145,9 @@ def mix_sources(
         "shards",
     )
 
-    in_shard = Window.partitionBy("source", "shard").orderBy("position", "doc_id", "text_hash")
+    # Rows without words need no place; each is alone, so that any number of them can lie in a shard.
+    wordless = F.when(F.col("size") == 0, F.col("position"))
+    in_shard = Window.partitionBy("source", "shard", wordless).orderBy("position", "doc_id", "text_hash")
     placed = dealt.withColumn(
         "offset",
         F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size"),

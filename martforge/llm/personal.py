@@ -54,6 +54,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     for match in DOMAIN.finditer(text) if "@" in text else ():
         before = text[free:match.start()]
         start = free + len(before.rstrip(LOCAL_PART))
+        # A later address can't reach back over this one's "@".
+        free = match.start() + 1
         if start < match.start():
             spans.append(("email", start, match.end()))
             free = match.end()
