@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from martforge.functions.values import nans_to_nulls
 from martforge.operators.joins import frequent_keys
-from martforge.operators.quality import QualityGateFailed, failed_suites
 from martforge.plans import audits, marts, reports, schema_tests, silver, staging, suites
 from martforge.plans.bronze import BRONZE_ENTITIES, load_summary, write_bronze
 from martforge.plans.context import Pipeline, resolve_run_time
@@ -94,12 +93,7 @@ def run_nightly_batch(spark: SparkSession, landing_dir: str, warehouse: str,
     landing = landing_tables(spark, landing_dir)
     as_of = resolve_run_time(spark, landing["fx_rate_docs"], as_of)
 
-    report = suites.gate_report(landing)
-    write_overwrite(report, f"{warehouse}/quality_report")
-    recorded = spark.read.parquet(f"{warehouse}/quality_report")
-    failed = failed_suites(recorded)
-    if failed and enforce_gate:
-        raise QualityGateFailed(failed, recorded)
+    suites.run_gate(landing, f"{warehouse}/quality_report", enforce_gate)
 
     write_bronze(exported_tables(spark, landing_dir), f"{warehouse}/bronze")
     silver_tables(spark, f"{warehouse}/bronze", landing["fx_rate_docs"], f"{warehouse}/silver", as_of)

@@ -309,13 +309,13 @@ def _landing_for_gate(spark: SparkSession, landing_dir: str) -> dict[str, DataFr
 
 
 def quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The gate's report over the landing tables, one row per check, without raising."""
-    return suites.gate_report(_landing_for_gate(spark, landing_dir))
+    """The recorded report of the gate over the landing tables, one row per check, without raising."""
+    return suites.run_gate(_landing_for_gate(spark, landing_dir), new_run_dir(spark, "quality_report"), enforcing=False)
 
 
 def quality_gate(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Evaluate the four suites; raise ``QualityGateFailed`` naming every failed suite."""
-    return suites.run_gate(_landing_for_gate(spark, landing_dir))
+    """Record the gate's report; raise ``QualityGateFailed`` naming every failed suite."""
+    return suites.run_gate(_landing_for_gate(spark, landing_dir), new_run_dir(spark, "quality_report"))
 
 
 # Jobs that write tables under the session's storage folder

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martforge.operators.quality import Check, between, enforce, not_null, run_suite, unique
+from martforge.sources.tables import write_overwrite
 
 # Suite name, landing table and checks of each suite.
 SUITES: dict[str, tuple[str, list[Check]]] = {
@@ -40,6 +41,12 @@ def gate_report(landing: dict[str, DataFrame]) -> DataFrame:
     return report
 
 
-def run_gate(landing: dict[str, DataFrame]) -> DataFrame:
-    """Evaluate every suite and raise one error naming all failed suites."""
-    return enforce(gate_report(landing))
+def run_gate(landing: dict[str, DataFrame], report_path: str, enforcing: bool = True) -> DataFrame:
+    """Evaluate every suite, record the report at ``report_path`` and return it.
+
+    When ``enforcing``, one error names all failed suites; the report is recorded by then.
+    """
+    report = gate_report(landing)
+    write_overwrite(report, report_path)
+    recorded = report.sparkSession.read.parquet(report_path)
+    return enforce(recorded) if enforcing else recorded
