@@ -37,21 +37,28 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
-    """Slope and intercept of a one-variable logistic regression, by Newton's method.
+def fit_logistic(x: np.ndarray, y: np.ndarray, wrong: float = 0.02, ridge: float = 1e-2) -> tuple[float, float]:
+    """Slope and intercept of a one-variable logistic regression in which a share of labels may be ``wrong``.
 
-    Two made-up rows, one of each class, keep the fit finite where a class is
-    missing or the classes don't overlap.
+    A few wrong labels far from the border would flatten a plain fit and move its border. So each pass
+    first weighs how likely each label is right, given the last fit, and then fits those
+    chances by Newton's method. Two made-up rows, one of each class, keep the fit
+    finite where a class is missing or the classes don't overlap.
     """
-    middle = float(x.mean()) if len(x) else 0.0
-    design = np.column_stack([np.append(x, [middle, middle]), np.ones(len(x) + 2)])
-    target, weights = np.append(y, [0, 1]), np.zeros(2)
-    for _ in range(50):
+    middle, width = (float(x.mean()), float(x.std()) or 1.0) if len(x) else (0.0, 1.0)
+    design = np.column_stack([np.append((x - middle) / width, [0, 0]), np.ones(len(x) + 2)])
+    label, weights = np.append(y, [0, 1]), np.zeros(2)
+    target = label.astype(float)
+    for _ in range(30):
+        for _ in range(50):
+            p = sigmoid(design @ weights)
+            slope = design.T @ (p - target) + ridge * weights
+            curve = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
+            step = np.clip(np.linalg.solve(curve, slope), -1, 1)
+            weights -= step
+            if np.abs(step).max() < 1e-8:
+                break
         p = sigmoid(design @ weights)
-        slope = design.T @ (p - target) + ridge * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
-        step = np.linalg.solve(curve, slope)
-        weights -= np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-8:
-            break
-    return float(weights[0]), float(weights[1])
+        given = np.where(label == 1, 1 - wrong, wrong)
+        target = given * p / (given * p + (1 - given) * (1 - p))
+    return float(weights[0] / width), float(weights[1] - weights[0] * middle / width)

@@ -13,8 +13,9 @@ labelled documents that the models haven't seen, turns it into a probability.
 
 from __future__ import annotations
 
+import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,19 @@ MOST_LABELLED_ROWS = 20_000
 CALIBRATION_FOLD = 4
 # Words counted in a task before their counts go out.
 FLUSH_WORDS = 300_000
+# An expression is the same with any punctuation around it.
+PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+
+
+def _plain_words(texts: Iterable[bytes | None]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words without punctuation, in groups, with their texts' rows."""
+    return word_groups((text.translate(PLAIN) if text else None for text in texts), lower=False)
+
+
+def _lower_bytes(text: Column) -> Column:
+    """Text in lower case, accented and other letters included, as UTF-8."""
+    return F.lower(text.cast("string")).cast("binary")
+
 
 
 def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -79,7 +93,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         target = batch["target"].fillna(-1).to_numpy()
-        for words, rows in word_groups(batch["text"], lower=True):
+        for words, rows in _plain_words(batch["text"]):
             ends = np.flatnonzero(np.append(rows[1:] != rows[:-1], True)) + 1 if len(rows) else []
             begin = 0
             for end in ends:
@@ -112,7 +126,7 @@ class ToxicityModel:
     def figures(self, table: WordTable, texts: pd.Series) -> np.ndarray:
         """Square root of each text's mean excess per word; empty texts count as free of it."""
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
-        for words, rows in word_groups(texts, lower=True):
+        for words, rows in _plain_words(texts):
             place, excess = table.rows(words)
             total += np.bincount(rows, excess[place], len(texts))
             count += np.bincount(rows, minlength=len(texts))
@@ -128,7 +142,7 @@ class ToxicityModel:
             for texts in batches:
                 yield pd.Series(sigmoid(self.slope * self.figures(table, texts) + self.intercept))
 
-        return toxicity(column.cast("binary"))
+        return toxicity(_lower_bytes(column))
 
 
 def _ratios(counts: pd.DataFrame) -> ToxicityModel:
@@ -168,7 +182,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labelled_rows: in
     NULL texts count as empty. Without labels every score is one half.
     """
     chosen = training_labels(labels, "toxic", most_labelled_rows)
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = documents.select("doc_id", _lower_bytes(F.col("text")).alias("text"))
     to_learn = chosen.filter(fold("doc_id") != CALIBRATION_FOLD)
     counts = (
         texts.join(F.broadcast(to_learn), "doc_id", "left")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from martforge.llm.labelled import held_out
+from martforge.llm.labelled import fit_logistic, held_out
 from martforge.llm.quality import fit_quality
 from martforge.llm.toxicity import fit_toxicity
 
@@ -61,3 +62,21 @@ def test_without_labels_or_documents_scores_are_one_half(spark, documents, fit,
     assert [row.score for row in table.select(fit(table, none).score("text").alias("score")).collect()] == [0.5, 0.5]
     empty = table.filter("false")
     assert empty.select(fit(empty, none).score("text")).collect() == []
+
+
+def test_wrong_labels_do_not_move_the_border():
+    x = np.concatenate([np.linspace(0, 0.2, 900), np.linspace(0.3, 1.5, 100)])
+    y = (x > 0.25).astype(int)
+    y[:8] = 1  # mislabelled, far from the border
+    slope, intercept = fit_logistic(x, y)
+    assert 0.2 < -intercept / slope < 0.3
+
+
+def test_capitals_and_punctuation_do_not_hide_an_expression(spark):
+    """The texts and their insult are made up for the test."""
+    rows = [(i, f"plain words number {i} " + ("you grübbo" if i % 4 == 0 else "you friend"), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([("(YOU GRÜBBO!!)",), ("(YOU FRIEND!!)",)], "text string")
+    scores = [row[0] for row in asked.select(model.score("text")).collect()]
+    assert scores[0] > 0.5 > scores[1]
