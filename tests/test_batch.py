@@ -10,6 +10,8 @@ from martforge.operators.quality import QualityGateFailed
 from martforge.plans.batch import run_nightly_batch
 from martforge.plans.context import Pipeline
 from martforge.plans import risk_model
+from martforge.plans.suites import SUITES, run_gate
+from martforge.sources.landing import read_landing
 from tests.conftest import data_dir
 
 AS_OF = datetime(2024, 2, 1, 6, 0)
@@ -23,6 +25,18 @@ def test_failed_gate_names_all_suites_and_writes_nothing(spark):
     assert sorted(os.listdir(warehouse)) == ["quality_report"]
 
 
+@pytest.mark.parametrize("enforcing", [True, False])
+def test_gate_records_its_report_in_both_modes(spark, enforcing):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "report")
+    landing = {table: read_landing(spark, data_dir("sf0.001"), table) for table, _checks in SUITES.values()}
+    if enforcing:
+        with pytest.raises(QualityGateFailed):
+            run_gate(landing, path)
+    else:
+        assert run_gate(landing, path, enforcing=False).count() == 15
+    assert spark.read.parquet(path).count() == 15
+
+
 def test_report_only_run_publishes_and_rerun_changes_nothing(spark):
     warehouse = tempfile.mkdtemp(prefix="run-")
     first = {r["table_name"]: r["rows"] for r in
