@@ -70,7 +70,8 @@ RULES = [
 
 # Every known sentence holds one of these.
 HINTS = ("licens", "permission", "copyright", "redistribution", "as is", '"as is', "endorse", "public domain")
-SENTENCE_END = re.compile(r"[.!?;:]+(?=\s|$)")
+# The dot in "v. 2.0" ends no sentence, even where a line ends after it.
+SENTENCE_END = re.compile(r"(?!(?<=\bv)\.[^a-z0-9]+\d)[.!?;:]+(?=\s|$)")
 NOT_WORD = re.compile(r"[^a-z0-9.]+|\.(?!\d)")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm.licences import match_rules, scan_licences, sentence_ids
+from martforge.llm.licences import RULES, match_rules, scan_licences, sentence_ids
 from martforge.llm.neighbours import nearest_neighbours
 from martforge.llm.personal import find_personal_data, pattern_spans
 
@@ -79,6 +79,57 @@ def test_licence_rules_use_up_their_sentences(documents):
     assert match_rules(sentence_ids(apache) + [("mit-name", "")])[0] == ["Apache-2.0", "MIT"]
 
 
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by\n"
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+BSD_NOTICE = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the\n"
+    "following conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list.\n"
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list.\n{}"
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.'
+)
+MIT_NOTICE = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, subject to the\n"
+    "following conditions: The above copyright notice and this permission notice shall be included in all copies.\n"
+)
+APACHE_NOTICE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with\n'
+    "the License. You may obtain a copy of the License at\n\n  http://www.apache.org/licenses/LICENSE-2.0\n\n"
+    "Unless required by law, software distributed under the License is distributed on an \"AS IS\" BASIS."
+)
+STANDARD_NOTICES = [
+    (APACHE_NOTICE, "Apache-2.0"),
+    (APACHE_NOTICE[:APACHE_NOTICE.index("You may obtain")], "Apache-2.0"),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    (MIT_NOTICE + 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.', "MIT"),
+    (MIT_NOTICE, "MIT"),
+    ("Released under the MIT License.", "MIT"),
+    (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby\n"
+        'granted.\n\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.', "ISC",
+    ),
+    (BSD_NOTICE.format("3. No names may be used to endorse or promote products derived from this software.\n"), "BSD-3-Clause"),
+    (BSD_NOTICE.format(""), "BSD-2-Clause"),
+    (GNU_HEADER.format("General Public License", "3"), "GPL-3-or-later"),
+    ("GNU Affero General Public License, version 3", "AGPL-3"),
+    ("GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ("GNU General Public License, version 2", "GPL-2"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy is missing, ask.", "MPL-2.0"),
+    ("This work is licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("This work is licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("This work is licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+]
+
+
+def test_standard_notice_of_every_rule():
+    assert [match_rules(sentence_ids(notice)) for notice, _ in STANDARD_NOTICES] == [([name], []) for _, name in STANDARD_NOTICES]
+    used = {tuple(name for name, _ in sentence_ids(notice)) for notice, _ in STANDARD_NOTICES}
+    assert used == {sequence for sequence, _ in RULES}
+
+
 @pytest.mark.parametrize("blocks", [(4096, 16384), (7, 60)])
 def test_neighbours_equal_brute_force(spark, monkeypatch, blocks):
     monkeypatch.setattr("martforge.llm.neighbours.QUERY_BLOCK", blocks[0])
