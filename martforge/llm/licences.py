@@ -36,6 +36,9 @@ SENTENCES = {
     "lgpl-name": "gnu lesser general public license version #",
     "gpl-name": "gnu general public license version #",
     "gpl-grant": "under the terms of the gnu general public license as published by the free software foundation",
+    "agpl-grant": "under the terms of the gnu affero general public license as published by the free software foundation",
+    "lgpl-grant": "under the terms of the gnu lesser general public license as published by the free software foundation",
+    "library-grant": "under the terms of the gnu library general public license as published by the free software foundation",
     "gpl-version": "either version # of the license or at your option any later version",
     "mpl-terms": "this source code form is subject to the terms of the mozilla public license v #",
     "cc-by-nc-sa": "licensed under cc by nc sa #",
@@ -56,6 +59,9 @@ RULES = [
     (("isc-permission", "as-is"), "ISC"),
     (("bsd-condition", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-provided"), "BSD-3-Clause"),
     (("bsd-condition", "bsd-source", "bsd-binary", "bsd-provided"), "BSD-2-Clause"),
+    (("agpl-grant", "gpl-version"), "AGPL-#-or-later"),
+    (("lgpl-grant", "gpl-version"), "LGPL-#-or-later"),
+    (("library-grant", "gpl-version"), "LGPL-#-or-later"),
     (("gpl-grant", "gpl-version"), "GPL-#-or-later"),
     (("agpl-name",), "AGPL-#"),
     (("lgpl-name",), "LGPL-#"),

@@ -112,6 +112,9 @@ STANDARD_NOTICES = [
     (BSD_NOTICE.format("3. No names may be used to endorse or promote products derived from this software.\n"), "BSD-3-Clause"),
     (BSD_NOTICE.format(""), "BSD-2-Clause"),
     (GNU_HEADER.format("General Public License", "3"), "GPL-3-or-later"),
+    (GNU_HEADER.format("Affero General Public License", "3"), "AGPL-3-or-later"),
+    (GNU_HEADER.format("Lesser General Public License", "2.1"), "LGPL-2.1-or-later"),
+    (GNU_HEADER.format("Library General Public License", "2"), "LGPL-2-or-later"),
     ("GNU Affero General Public License, version 3", "AGPL-3"),
     ("GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
     ("GNU General Public License, version 2", "GPL-2"),
