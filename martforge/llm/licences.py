@@ -74,8 +74,8 @@ RULES = [
     (("public-domain",), "Unlicense"),
 ]
 
-# Every known sentence holds one of these.
-HINTS = ("licens", "permission", "copyright", "redistribution", "as is", '"as is', "endorse", "public domain")
+# Every known sentence holds one of these. They are single words, which no line break or comment mark can part.
+HINTS = ("licens", "permission", "copyright", "redistribution", "provided", "endorse", "unencumbered")
 # The dot in "v. 2.0" ends no sentence, even where a line ends after it.
 SENTENCE_END = re.compile(r"(?!(?<=\bv)\.[^a-z0-9]+\d)[.!?;:]+(?=\s|$)")
 NOT_WORD = re.compile(r"[^a-z0-9.]+|\.(?!\d)")
@@ -94,7 +94,7 @@ def sentence_ids(text: str) -> list[tuple[str, str]]:
     """Identifiers of the licence sentences in ``text``, in their order, each with its version or ''."""
     found = []
     for sentence in SENTENCE_END.split(text.lower()):
-        if any(hint in sentence for hint in HINTS) or "version" in sentence or "file except" in sentence:
+        if any(hint in sentence for hint in HINTS):
             for match in KNOWN.finditer(" ".join(NOT_WORD.sub(" ", sentence).split())):
                 name = match.lastgroup.replace("_", "-")
                 version = VERSION.search(match[0]) if "#" in SENTENCES[name] else None

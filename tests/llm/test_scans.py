@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm.licences import RULES, match_rules, scan_licences, sentence_ids
+from martforge.llm.licences import HINTS, RULES, SENTENCES, match_rules, scan_licences, sentence_ids
 from martforge.llm.neighbours import nearest_neighbours
 from martforge.llm.personal import find_personal_data, pattern_spans
 
@@ -133,6 +133,18 @@ def test_standard_notice_of_every_rule():
     assert used == {sequence for sequence, _ in RULES}
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\n * ", "\r\n# ", "\n// "])
+def test_notices_wrapped_at_every_word(documents, line_break):
+    rows = [(i, line_break.join(notice.split())) for i, (notice, _) in enumerate(STANDARD_NOTICES)]
+    found = {row.doc_id: row.licences for row in scan_licences(documents(rows)).collect()}
+    assert found == {i: [name] for i, (_, name) in enumerate(STANDARD_NOTICES)}
+
+
+def test_every_known_sentence_holds_a_hint():
+    assert all(any(hint in sentence for hint in HINTS) for sentence in SENTENCES.values())
+    assert all(hint.isalpha() for hint in HINTS)
+
+
 @pytest.mark.parametrize("blocks", [(4096, 16384), (7, 60)])
 def test_neighbours_equal_brute_force(spark, monkeypatch, blocks):
     monkeypatch.setattr("martforge.llm.neighbours.QUERY_BLOCK", blocks[0])
