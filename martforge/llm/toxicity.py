@@ -1,9 +1,11 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary documents.
 
-The models are over characters within words, so they also know unseen forms of
-an expression. In both, a character that its class never saw after a history is
-predicted by backoff counts that the classes share. There the shared part
-cancels, and the models differ only by how much each of them backs off.
+A word is predicted from the word before it. A pair that is new to a class backs
+off to the word's own bytes, each predicted from the bytes before it. From there
+both classes back off to the same shorter histories, byte by byte, on
+continuation counts: how many different bytes precede an n-gram in the
+vocabulary of all documents. So the models know phrases of ordinary words as
+well as unseen forms of an expression.
 
 Most words of a toxic document are ordinary. So a document's figure is the
 log-likelihood by which its words favour the toxic model, counted beyond a
@@ -24,17 +26,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.labelled import fit_logistic, fold, sigmoid, training_labels
-from martforge.llm.wordbytes import WordBytes, WordTable, word_groups
+from martforge.llm.tables import store
+from martforge.llm.wordbytes import MIX, MULTIPLIER, WordBytes, WordTable, word_groups
 
 HISTORY = 11
-SHARED_HISTORY = 2
-GRAM_BITS, SHARED_BITS = 21, 18
+GRAM_BITS = 21
 DISCOUNT = 0.9
+# Chance puts many pairs of words into up to three texts of a class, so these teach nothing.
+PAIR_DISCOUNT = 3.0
 MARGIN = 3.0
 MOST_LABELLED_ROWS = 20_000
 CALIBRATION_FOLD = 4
-# Words counted in a task before their counts go out.
-FLUSH_WORDS = 300_000
+# Words and pairs counted in a task before their counts go out.
+FLUSH_WORDS = 500_000
+# Words whose n-grams are made distinct at once.
+VOCABULARY_BLOCK = 100_000
 # An expression is the same with any punctuation around it.
 PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -49,87 +55,204 @@ def _lower_bytes(text: Column) -> Column:
     return F.lower(text.cast("string")).cast("binary")
 
 
-
 def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return (hashes >> np.uint64(64 - bits)).astype(np.int32)
 
 
-def _grams(words: WordBytes, history: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every predicted byte: its word, and the buckets of its n-gram and of its history."""
+def _grams(words: WordBytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every predicted byte: its place, where its history begins, and the buckets of its n-gram and history."""
     at = np.arange(len(words.codes))
     at = at[at > words.first[words.word]]
-    begin = np.maximum(words.first[words.word[at]], at - history)
-    return words.word[at], _bucket(words.hashes(begin, at + 1), bits), _bucket(words.hashes(begin, at), bits)
+    begin = np.maximum(words.first[words.word[at]], at - HISTORY)
+    return at, begin, _bucket(words.hashes(begin, at + 1), GRAM_BITS), _bucket(words.hashes(begin, at), GRAM_BITS)
+
+
+def _names(words: WordBytes) -> np.ndarray:
+    """A hash of each whole word."""
+    return words.hashes(words.first, words.first + words.sizes)
+
+
+def _pair_names(previous: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return (previous * MIX + following) * np.uint64(MULTIPLIER)
+
 
+def _find(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``asked`` in the sorted ``keys``, and which of them are there."""
+    if not len(keys):
+        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+    place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return place, keys[place] == asked
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """N-gram counts of a task's documents: per class, and shared over all documents."""
-    seen = {kind: Counter() for kind in ("shared", "ordinary", "toxic")}
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's distinct words, with their counts in either class."""
+    seen, counts = set(), (Counter(), Counter())
 
     def flush() -> Iterator[pd.DataFrame]:
-        words = list(seen["shared"])
-        packed = WordBytes(words)
-        word, gram, history = _grams(packed, SHARED_HISTORY, SHARED_BITS)
-        totals = np.bincount(gram, np.fromiter(seen["shared"].values(), float, len(words))[word], 1 << SHARED_BITS)
-        found, first = np.unique(gram, return_index=True)
+        words = list(seen)
         yield pd.DataFrame({
-            "shared": True, "gram": found, "history": history[first], "short": 0,
-            "toxic": 0.0, "ordinary": totals[found],
+            "word": words, "toxic": [float(counts[1][word]) for word in words],
+            "ordinary": [float(counts[0][word]) for word in words],
         })
-        words = list(seen["ordinary"].keys() | seen["toxic"].keys())
-        packed = WordBytes(words)
-        word, gram, history = _grams(packed, HISTORY, GRAM_BITS)
-        _, short, _ = _grams(packed, SHARED_HISTORY, SHARED_BITS)
-        found, first, place = np.unique(gram, return_index=True, return_inverse=True)
-        counts = {
-            kind: np.bincount(place, np.array([seen[kind][x] for x in words], float)[word], len(found))
-            for kind in ("toxic", "ordinary")
-        }
+        for kind in (seen, *counts):
+            kind.clear()
+
+    for batch in batches:
+        target = batch["target"].fillna(-1).astype(int).to_numpy()
+        for words, rows in _plain_words(batch["text"]):
+            seen.update(words)
+            for kind in (0, 1):
+                if (target[rows] == kind).any():
+                    counts[kind].update(words[i] for i in np.flatnonzero(target[rows] == kind))
+            if len(seen) > FLUSH_WORDS:
+                yield from flush()
+    yield from flush()
+
+
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts of either class each pair of words occurs; ``following`` 0 has the sum over all that follow."""
+    pairs = (Counter(), Counter())
+
+    def flush() -> Iterator[pd.DataFrame]:
+        both = list(pairs[0].keys() | pairs[1].keys())
+        known = list({word for pair in both for word in pair})
+        place = dict(zip(known, range(len(known))))
+        name = _names(WordBytes(known)).view(np.int64)
+        before = np.array([place[previous] for previous, _ in both], np.int64)
+        after = np.array([place[word] for _, word in both], np.int64)
+        toxic, ordinary = (np.array([pairs[kind][pair] for pair in both], float) for kind in (1, 0))
+        yield pd.DataFrame({"previous": name[before], "following": name[after], "toxic": toxic, "ordinary": ordinary})
         yield pd.DataFrame({
-            "shared": False, "gram": found, "history": history[first], "short": short[first], **counts,
+            "previous": name, "following": 0,
+            "toxic": np.bincount(before, toxic, len(known)), "ordinary": np.bincount(before, ordinary, len(known)),
         })
-        for kind in seen.values():
+        for kind in pairs:
             kind.clear()
 
     for batch in batches:
-        target = batch["target"].fillna(-1).to_numpy()
+        target = batch["target"].to_numpy()
+        last_row, last_word, in_text = -1, b"", set()
         for words, rows in _plain_words(batch["text"]):
             ends = np.flatnonzero(np.append(rows[1:] != rows[:-1], True)) + 1 if len(rows) else []
             begin = 0
             for end in ends:
-                own = words[begin:end]
-                seen["shared"].update(set(own))
-                if target[rows[begin]] >= 0:
-                    seen["toxic" if target[rows[begin]] == 1 else "ordinary"].update(own)
-                begin = end
-            if len(seen["shared"]) > FLUSH_WORDS:
+                row, own = rows[begin], words[begin:end]
+                if row != last_row:
+                    in_text = set()
+                new = set(zip([last_word, *own], own) if row == last_row else zip(own, own[1:])) - in_text
+                pairs[target[row]].update(new)
+                in_text |= new
+                last_row, last_word, begin = row, own[-1], end
+            if len(pairs[0]) + len(pairs[1]) > FLUSH_WORDS:
                 yield from flush()
     yield from flush()
 
 
+def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Distinct n-grams of the vocabulary, as history, predicted byte and the byte before the history."""
+
+    def distinct(words: list[bytes], labelled: np.ndarray) -> Iterator[pd.DataFrame]:
+        packed = WordBytes(words)
+        at = np.arange(len(packed.codes))
+        for size in range(HISTORY):
+            at = at[at - size > packed.first[packed.word[at]]]
+            history = packed.hashes(at - size, at)
+            code = packed.codes[at].astype(np.int32) * 256 + packed.codes[at - size - 1]
+            known = labelled[packed.word[at]]
+            # Labelled words come first, so that an n-gram of any of them is marked.
+            order = np.argsort(~known, kind="stable")
+            _, first = np.unique(_pair_names(history, code.astype(np.uint64))[order], return_index=True)
+            first = order[first]
+            yield pd.DataFrame({"history": history[first].view(np.int64), "code": code[first], "labelled": known[first]})
+
+    words, labelled = [], []
+    for batch in batches:
+        words += batch["word"].tolist()
+        labelled += batch["labelled"].tolist()
+        if len(words) >= VOCABULARY_BLOCK:
+            yield from distinct(words, np.array(labelled, bool))
+            words, labelled = [], []
+    yield from distinct(words, np.array(labelled, bool))
+
+
+def _continuations(vocabulary: DataFrame) -> DataFrame:
+    """Continuation counts of the labelled words' n-grams, with those of their histories.
+
+    ``count`` is the number of different bytes before the n-gram in the whole
+    vocabulary, ``total`` its sum over all bytes that follow the history, and
+    ``kinds`` the number of these.
+    """
+    by_byte = (
+        vocabulary.select("word", (F.col("toxic") + F.col("ordinary") > 0).alias("labelled"))
+        .mapInPandas(_contexts, "history long, code int, labelled boolean")
+        .repartition("history")
+        .groupBy("history", "code").agg(F.max("labelled").alias("labelled"))
+        .groupBy("history", F.shiftright("code", 8).alias("byte"))
+        .agg(F.count("*").cast("int").alias("count"), F.max("labelled").alias("labelled"))
+    )
+    follows = F.struct("byte", "count")
+    return (
+        by_byte.groupBy("history")
+        .agg(
+            F.sum("count").cast("int").alias("total"), F.count("*").cast("int").alias("kinds"),
+            F.collect_list(F.when(F.col("labelled"), follows)).alias("follows"),
+        )
+        .select("history", "total", "kinds", F.explode("follows").alias("next"))
+        .select("history", "total", "kinds", "next.*")
+    )
+
+
+FIGURES = np.dtype([("name", np.uint64), ("ratio", np.float32), ("after", np.float32)])
+
+
 @dataclass
 class ToxicityModel:
-    """``seen`` and ``backoff`` are log-likelihood ratios by n-gram and, where it is new, by history."""
+    """Log-likelihood ratios of the toxic to the ordinary model.
+
+    ``seen`` has them by n-gram and ``backoff``, where it is new, by history. ``after`` is
+    the backoff of each word in ``previous``, and ``pair_ratio`` the ratio of each pair of words in ``pairs``.
+    """
 
     seen: np.ndarray
     backoff: np.ndarray
+    previous: np.ndarray
+    after: np.ndarray
+    pairs: np.ndarray
+    pair_ratio: np.ndarray
     slope: float = 1.0
     intercept: float = 0.0
 
-    def word_excess(self, words: list[bytes]) -> np.ndarray:
-        """Each word's log-likelihood ratio beyond the margin."""
-        word, gram, history = _grams(WordBytes(words), HISTORY, GRAM_BITS)
+    def word_figures(self, words: list[bytes]) -> np.ndarray:
+        """Each word's name, its ratio by its own bytes, and the backoff that it gives the next word."""
+        packed = WordBytes(words)
+        at, _, gram, history = _grams(packed)
         ratio = self.seen[gram]
         ratio = np.where(np.isnan(ratio), self.backoff[history], ratio)
-        return np.maximum(np.bincount(word, ratio, len(words)) - MARGIN, 0)
+        figures = np.zeros(len(words), FIGURES)
+        figures["name"] = _names(packed)
+        figures["ratio"] = np.bincount(packed.word[at], ratio, len(words))
+        place, found = _find(self.previous, figures["name"])
+        figures["after"][found] = self.after[place[found]]
+        return figures
 
     def figures(self, table: WordTable, texts: pd.Series) -> np.ndarray:
         """Square root of each text's mean excess per word; empty texts count as free of it."""
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
+        last_row, last = -1, np.zeros(1, FIGURES)
         for words, rows in _plain_words(texts):
-            place, excess = table.rows(words)
-            total += np.bincount(rows, excess[place], len(texts))
+            if not words:
+                continue
+            place, figures = table.rows(words)
+            own = figures[place]
+            before = np.concatenate([last, own[:-1]])
+            follows = np.append(last_row, rows[:-1]) == rows
+            ratio = own["ratio"] + np.where(follows, before["after"], 0)
+            pair, found = _find(self.pairs, _pair_names(before["name"], own["name"]))
+            found &= follows
+            ratio[found] = self.pair_ratio[pair[found]]
+            total += np.bincount(rows, np.maximum(ratio - MARGIN, 0), len(texts))
             count += np.bincount(rows, minlength=len(texts))
+            last_row, last = rows[-1], own[-1:]
         return np.sqrt(total / np.maximum(count, 1))
 
     def score(self, text: str | Column) -> Column:
@@ -138,68 +261,108 @@ class ToxicityModel:
 
         @F.pandas_udf("double")
         def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            table = WordTable(self.word_excess)
+            table = WordTable(self.word_figures)
             for texts in batches:
                 yield pd.Series(sigmoid(self.slope * self.figures(table, texts) + self.intercept))
 
         return toxicity(_lower_bytes(column))
 
 
-def _ratios(counts: pd.DataFrame) -> ToxicityModel:
-    """Both models' log-likelihood ratios from the summed n-gram counts."""
-    shared, own = counts[counts["shared"]], counts[~counts["shared"]]
-    gram, history = own["gram"].to_numpy(), own["history"].to_numpy()
-    size = 1 << GRAM_BITS
-    follows, after = np.zeros(1 << SHARED_BITS), np.zeros(1 << SHARED_BITS)
-    follows[shared["gram"]] = shared["ordinary"]
-    np.add.at(after, shared["history"].to_numpy(), shared["ordinary"].to_numpy())
-    # A gram's own history bucket: its total is what followed that history anywhere.
-    total_after = np.ones(1 << SHARED_BITS)
-    total_after[shared["gram"]] = after[shared["history"]]
-    short = own["short"].to_numpy()
-    shared_share = 0.999 * follows[short] / np.maximum(total_after[short], 1) + 0.001 / 256
-    likelihood, weight = [], []
+def _shared_likelihood(words: WordBytes, at: np.ndarray, begin: np.ndarray, shared: pd.DataFrame) -> np.ndarray:
+    """Likelihood of the bytes ``at`` given histories shorter than those from ``begin``, from the shortest one up."""
+    keys = _pair_names(shared["history"].to_numpy().view(np.uint64), shared["byte"].to_numpy().astype(np.uint64))
+    order = np.argsort(keys)
+    keys, total = keys[order], shared["total"].to_numpy()[order]
+    share = (shared["count"].to_numpy()[order] - DISCOUNT) / total
+    backs_off = DISCOUNT * shared["kinds"].to_numpy()[order] / total
+    likelihood = np.full(len(at), 1 / 256)
+    for size in range(HISTORY):
+        longer = np.flatnonzero(at - size > begin)
+        end = at[longer]
+        place, found = _find(keys, _pair_names(words.hashes(end - size, end), words.codes[end].astype(np.uint64)))
+        longer, place = longer[found], place[found]
+        likelihood[longer] = share[place] + backs_off[place] * likelihood[longer]
+    return likelihood
+
+
+def _class_parts(count: np.ndarray, history: np.ndarray, total: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """A class's discounted share of each count after its history, and the weight that each history backs off with."""
+    share = np.maximum(count - discount, 0) / np.maximum(total[history], 1)
+    return share, 1 - np.bincount(history, share, len(total))
+
+
+def _ratios(own: pd.DataFrame, pairs: pd.DataFrame, shared: pd.DataFrame) -> ToxicityModel:
+    """Both models' log-likelihood ratios from the counts of labelled words and pairs, and the continuation counts."""
+    own = own.sort_values("word")
+    words = WordBytes(own["word"].tolist())
+    at, begin, gram, history = _grams(words)
+    gram, first, place = np.unique(gram, return_index=True, return_inverse=True)
+    history, size = history[first], 1 << GRAM_BITS
+    shorter = _shared_likelihood(words, at[first], begin[first], shared)
+    names = _names(words)
+    by_name = np.argsort(names)
+
+    totals = pairs[pairs["following"] == 0].sort_values("previous", key=lambda names: names.to_numpy().view(np.uint64))
+    pairs = pairs[pairs["following"] != 0]
+    previous = totals["previous"].to_numpy(np.int64).view(np.uint64)
+    before, following = (pairs[side].to_numpy(np.int64).view(np.uint64) for side in ("previous", "following"))
+    before_place = _find(previous, before)[0]
+    word = by_name[_find(names[by_name], following)[0]] if len(pairs) else np.zeros(0, np.int64)
+
+    byte_log, byte_weight, word_log, pair_log, pair_weight = [], [], [], [], []
     for kind in ("ordinary", "toxic"):
-        count = own[kind].to_numpy()
-        total = np.bincount(history, count, size)
-        kinds = np.bincount(history, count > 0, size)
-        backs_off = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        likelihood.append(
-            np.maximum(count - DISCOUNT, 0) / np.maximum(total[history], 1) + backs_off[history] * shared_share
-        )
-        weight.append(backs_off)
+        count = np.bincount(place, own[kind].to_numpy()[words.word[at]], len(gram))
+        share, weight = _class_parts(count, history, np.bincount(history, count, size), DISCOUNT)
+        byte_log.append(np.log(share + weight[history] * shorter))
+        byte_weight.append(np.log(weight))
+        word_log.append(np.bincount(words.word[at], byte_log[-1][place], len(own)))
+        share, weight = _class_parts(pairs[kind].to_numpy(), before_place, totals[kind].to_numpy(), PAIR_DISCOUNT)
+        pair_log.append(np.log(share + weight[before_place] * np.exp(word_log[-1][word])))
+        pair_weight.append(np.log(weight))
     seen = np.full(size, np.nan, np.float32)
-    seen[gram] = np.log(likelihood[1] / likelihood[0])
-    return ToxicityModel(seen, np.log(weight[1] / weight[0]).astype(np.float32))
+    seen[gram] = byte_log[1] - byte_log[0]
+    after, ratio = pair_weight[1] - pair_weight[0], pair_log[1] - pair_log[0]
+    # A pair is only kept if it counts otherwise than by backing off.
+    backed_off = after[before_place] + (word_log[1] - word_log[0])[word]
+    kept = np.flatnonzero(np.maximum(ratio, MARGIN) != np.maximum(backed_off, MARGIN))
+    pair_names = _pair_names(before[kept], following[kept])
+    order = np.argsort(pair_names)
+    return ToxicityModel(
+        seen, (byte_weight[1] - byte_weight[0]).astype(np.float32), previous, after.astype(np.float32),
+        pair_names[order], ratio[kept][order].astype(np.float32),
+    )
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labelled_rows: int = MOST_LABELLED_ROWS) -> ToxicityModel:
     """Fit the models on ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    The backoff counts cover every document. Class counts come from at most
-    ``most_labelled_rows`` labelled ones outside the held-out fold, and are
-    hashed into a fixed number of buckets, so the driver gets a bounded table.
-    NULL texts count as empty. Without labels every score is one half.
+    The continuation counts cover the words of every document. Class counts come from
+    at most ``most_labelled_rows`` labelled ones outside the held-out fold, and only
+    what concerns their words and pairs of words goes to the driver. NULL texts
+    count as empty. Without labels every score is one half.
     """
     chosen = training_labels(labels, "toxic", most_labelled_rows)
     texts = documents.select("doc_id", _lower_bytes(F.col("text")).alias("text"))
     to_learn = chosen.filter(fold("doc_id") != CALIBRATION_FOLD)
-    counts = (
-        texts.join(F.broadcast(to_learn), "doc_id", "left")
-        .select("text", "target")
-        .mapInPandas(_count, "shared boolean, gram int, history int, short int, toxic double, ordinary double")
-        .groupBy("shared", "gram")
-        .agg(
-            F.min("history").alias("history"), F.min("short").alias("short"),
-            F.sum("toxic").cast("float").alias("toxic"), F.sum("ordinary").cast("float").alias("ordinary"),
-        )
-        .toArrow()
+    sums = [F.sum(kind).cast("float").alias(kind) for kind in ("toxic", "ordinary")]
+    words = store(
+        texts.join(F.broadcast(to_learn), "doc_id", "left").select("text", "target")
+        .mapInPandas(_count_words, "word binary, toxic double, ordinary double").groupBy("word").agg(*sums),
+        "word-counts",
+    )
+    # Rarer pairs back off entirely, and so does a word without a more frequent pair.
+    pairs = (
+        texts.join(F.broadcast(to_learn), "doc_id").select("text", "target")
+        .mapInPandas(_count_pairs, "previous long, following long, toxic double, ordinary double")
+        .groupBy("previous", "following").agg(*sums)
+        .filter(F.greatest("toxic", "ordinary") > PAIR_DISCOUNT)
     )
-    model = _ratios(counts.to_pandas(self_destruct=True))
+    labelled = words.filter(F.col("toxic") + F.col("ordinary") > 0)
+    model = _ratios(*(part.toArrow().to_pandas(self_destruct=True) for part in (labelled, pairs, _continuations(words))))
     unseen = texts.join(F.broadcast(chosen.filter(fold("doc_id") == CALIBRATION_FOLD)), "doc_id")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(model.word_excess)
+        table = WordTable(model.word_figures)
         for batch in batches:
             yield pd.DataFrame({"figure": model.figures(table, batch["text"]), "target": batch["target"]})
 

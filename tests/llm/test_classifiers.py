@@ -9,7 +9,7 @@ import pytest
 
 from martforge.llm.labelled import fit_logistic, held_out
 from martforge.llm.quality import fit_quality
-from martforge.llm.toxicity import fit_toxicity
+from martforge.llm.toxicity import _continuations, fit_toxicity
 
 WORDS = ["river", "stone", "walks", "green", "slowly", "under", "bridge", "morning", "letter", "window", "garden", "quiet"]
 ODD_TEXTS = [(10_001, None), (10_002, ""), (10_003, "   "), (10_004, "stone " * 300_000), (None, "river"), (10_001, "é")]
@@ -80,3 +80,27 @@ def test_capitals_and_punctuation_do_not_hide_an_expression(spark):
     asked = spark.createDataFrame([("(YOU GRÜBBO!!)",), ("(YOU FRIEND!!)",)], "text string")
     scores = [row[0] for row in asked.select(model.score("text")).collect()]
     assert scores[0] > 0.5 > scores[1]
+
+
+def test_phrase_of_ordinary_words(spark, documents):
+    """Made-up texts with the same words, which are toxic where "stone" follows "river"."""
+    rng = random.Random(4)
+    others = [word for word in WORDS if word not in ("river", "stone")]
+    texts, labels = [], []
+    for doc_id in range(600):
+        bad = doc_id % 3 == 0
+        phrases = ["river stone" if bad else "stone river"] * 4
+        texts.append((doc_id, " ".join(f"{rng.choice(others)} {phrase} {rng.choice(others)}" for phrase in phrases)))
+        labels.append((doc_id, int(bad)))
+    table = documents(texts)
+    model = fit_toxicity(table, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scored = table.filter(held_out("doc_id")).select("doc_id", model.score("text").alias("score")).collect()
+    assert len(scored) > 80
+    assert all((row.score >= 0.5) == (row.doc_id % 3 == 0) for row in scored)
+
+
+def test_continuations_count_different_bytes_before(spark):
+    words = [(b"xa", 1.0, 0.0), (b"ya", 0.0, 0.0), (b"yya", 0.0, 0.0), (b"xb", 0.0, 0.0)]
+    found = _continuations(spark.createDataFrame(words, "word binary, toxic double, ordinary double")).collect()
+    after_nothing = {chr(row.byte): row["count"] for row in found if row.history == 0}
+    assert after_nothing == {"x": 1, "a": 2, "\x03": 2}
