@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from martforge.llm.sequences import END_OF_TEXT, SEQUENCE_TOKENS, best_fit, cut
 from martforge.llm.tables import store
-from martforge.llm.tokens import WordTokenizer, read_ranks
+from martforge.llm.tokens import ADDED_TOKENS, WordTokenizer, read_ranks
 
 GROUP_PIECES = 8_192
 ISLANDS = 3
@@ -157,7 +157,7 @@ def token_pieces(documents: DataFrame, ranks_path: str | None, sequence_tokens:
     ranks = read_ranks(ranks_path)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(ranks)
+        tokenizer = WordTokenizer(ranks, ADDED_TOKENS)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             found = []

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.alignment import align_tokenizers
+from martforge.llm.divergence import source_divergence
 from martforge.llm.exact import exact_duplicates
 from martforge.llm.labelled import held_out
 from martforge.llm.licences import scan_licences
@@ -98,3 +100,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     strict = F.filter("spans", lambda x: ~x["learned"])
     digest = F.sha2(joined(strict), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, PATTERN_KINDS), digest, joined(F.col("spans")).alias("spans"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document."""
+    return align_tokenizers(_table(spark, folder, "documents"))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources of a language differ most from each other, and the terms typical of each."""
+    return source_divergence(_table(spark, folder, "documents"))

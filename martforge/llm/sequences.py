@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.tokens import WordTokenizer, read_ranks
+from martforge.llm.tokens import ADDED_TOKENS, WordTokenizer, read_ranks
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
@@ -98,7 +98,7 @@ def packed_sequences(
     ranks = read_ranks(ranks_path)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(ranks)
+        tokenizer = WordTokenizer(ranks, ADDED_TOKENS)
         next_id = TaskContext.get().partitionId() << 40
         held: list[tuple[int | None, int, np.ndarray]] = []
 

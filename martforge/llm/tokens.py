@@ -16,6 +16,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Beside a space with more white space after it, words can't be tokenized one by one.
 WIDE_SPACE = re.compile(r" \s")
 MOST_WORDS = 600_000
+# Tokens that this vocabulary adds to those of the rank file. In a text, each stands for its id.
+ADDED_TOKENS = {"<|endoftext|>": 50_256}
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -28,22 +30,32 @@ class WordTokenizer:
 
     The split above never joins what stands before a single space with what
     follows. So a text's ids are those of its words, one after the other. Texts
-    with wider gaps are tokenized as a whole.
+    with wider gaps are tokenized as a whole. A text is cut at ``added`` tokens first, and
+    each part between them is tokenized as a text of its own.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int] | None = None):
         lines = (line.split() for line in ranks.splitlines())
         merges = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={}, mergeable_ranks=merges)
         self.opens_word = np.zeros(max(merges.values()) + 1, bool)
         self.opens_word[[rank for token, rank in merges.items() if token.startswith(b" ")]] = True
+        self.sizes = np.zeros(len(self.opens_word), np.int64)
+        self.sizes[list(merges.values())] = list(map(len, merges))
         self.words: dict[str, bytes] = {}
+        self.added = {token: np.array([id_], "<u4").tobytes() for token, id_ in (added or {}).items()}
+        self.cuts = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if added else None
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
+        if self.cuts and self.cuts.search(text):
+            return b"".join(self.added.get(part) or self._ids(part) for part in self.cuts.split(text) if part)
+        return self._ids(text)
+
+    def _ids(self, text: str) -> bytes:
         if WIDE_SPACE.search(text):
             return self.encode(text)
         begin, *words = text.split(" ")

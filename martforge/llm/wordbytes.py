@@ -47,6 +47,16 @@ SPACE = re.compile(rb"[\x20\x09-\x0d]")
 GROUP_BYTES = 1 << 20
 
 
+def pieces(text: bytes | None) -> Iterator[bytes]:
+    """A text in pieces of about a megabyte, cut at white space."""
+    at, text = 0, text or b""
+    while at < len(text):
+        cut = SPACE.search(text, at + GROUP_BYTES) if len(text) - at > GROUP_BYTES else None
+        end = cut.start() if cut else len(text)
+        yield text[at:end]
+        at = end
+
+
 def word_groups(texts: Iterable[bytes | None], lower: bool) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """All words of a batch of texts in groups of about a megabyte, each with its words' rows.
 
@@ -57,17 +67,12 @@ def word_groups(texts: Iterable[bytes | None], lower: bool) -> Iterator[tuple[li
     words: list[bytes] = []
     rows, counts, size = [], [], 0
     for row, text in enumerate(texts):
-        at, text = 0, text or b""
-        while at < len(text):
-            cut = SPACE.search(text, at + GROUP_BYTES) if len(text) - at > GROUP_BYTES else None
-            end = cut.start() if cut else len(text)
-            piece = text[at:end]
+        for piece in pieces(text):
             found = (piece.lower() if lower else piece).split()
             words += found
             rows.append(row)
             counts.append(len(found))
-            size += end - at
-            at = end
+            size += len(piece)
             if size >= GROUP_BYTES:
                 yield words, np.repeat(rows, counts)
                 words, rows, counts, size = [], [], [], 0

@@ -12,10 +12,10 @@ from tokenizers import Tokenizer
 
 from martforge.llm.packing import crossover, evolve, longest_first, lower_bound, pack_documents
 from martforge.llm.sequences import CapacityTree, best_fit, cut, packed_sequences
-from martforge.llm.tokens import WordTokenizer, read_ranks
+from martforge.llm.tokens import ADDED_TOKENS, WordTokenizer, read_ranks
 
 TEXTS = [
-    "", None, "a", "It's 12 o'clock.", "a  b", "a \n b", " x", "x ", "a\n\n b", "  a", "　日本 語", "<|endoftext|> a",
+    "", None, "a", "It's 12 o'clock.", "a  b", "a \n b", " x", "x ", "a\n\n b", "  a", "　日本 語", "<|endoftext|> a", "one  two<|endoftext|><|endoftext|> three<|endoftext|>",
     "tab\t b \t c", "Füße und Käse " * 900, "long " * 5000, "z" * 9000,
 ]
 
@@ -23,12 +23,11 @@ TEXTS = [
 @pytest.fixture(scope="module")
 def expected_ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_equal_those_of_the_full_tokenizer(expected_ids):
-    own = WordTokenizer(read_ranks())
+    own = WordTokenizer(read_ranks(), ADDED_TOKENS)
     for text in TEXTS * 2:
         assert np.frombuffer(own.ids(text or ""), "<u4").tolist() == expected_ids(text)
 
