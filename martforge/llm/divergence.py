@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,32 +30,31 @@ BLOCK_SOURCES = 32
 BLOCK_TERMS = 4_096
 # Terms counted in a task before their counts go out.
 FLUSH_TERMS = 500_000
+COUNTED = ["lang", "source", "term", "count", "documents"]
 # Only ASCII letters and all bytes beyond ASCII belong to terms; only A-Z change case.
 LETTERS = bytes(
     ord(chr(code).lower()) if chr(code) in string.ascii_letters else code if code > 127 else 32 for code in range(256)
 )
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's terms by language and source, with their occurrences and the documents that hold them."""
     counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
     documents: dict[tuple[str, str], Counter] = defaultdict(Counter)
 
-    def flush() -> Iterator[pd.DataFrame]:
+    def flush() -> Iterator[pa.RecordBatch]:
         for (lang, source), found in counts.items():
             held = documents[lang, source]
-            if not held:
-                continue
-            yield pd.DataFrame({
-                "lang": lang, "source": source, "term": list(found), "count": list(found.values()),
-                "documents": [held[term] for term in found],
-            })
+            yield pa.RecordBatch.from_arrays([
+                pa.repeat(lang, len(found)), pa.repeat(source, len(found)), pa.array(found, pa.binary()),
+                pa.array(found.values(), pa.int64()), pa.array(map(held.__getitem__, found), pa.int64()),
+            ], COUNTED)
         counts.clear()
         documents.clear()
 
     size = 0
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+        for lang, source, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "source", "text"))):
             group, distinct = counts[lang, source], set()
             before = len(group)
             for piece in pieces(text):
@@ -70,10 +70,13 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _share(count: Column | str) -> Column:
-    """Smoothed share of a term in whole billionths, from 1; decimals keep it exact."""
-    count = F.col(count) if isinstance(count, str) else count
-    billion = F.lit(1_000_000_000).cast("decimal(18,0)")
-    return F.call_function("div", billion * (count + 2).cast("decimal(19,0)"), F.col("total") + 2 * F.col("terms")) + 1
+    """Smoothed share of a term in whole billionths, from 1, by long division in steps that can't overflow."""
+    rest = (F.col(count) if isinstance(count, str) else count) + 2
+    whole, quotient = F.col("total") + 2 * F.col("terms"), F.lit(0)
+    for _ in range(3):
+        quotient = quotient * 1000 + F.call_function("div", rest * 1000, whole)
+        rest = rest * 1000 % whole
+    return quotient + 1
 
 
 def _compare_blocks(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -122,20 +125,24 @@ def source_divergence(
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source")),
         F.col("text").cast("binary").alias("text"),
     )
-    by_term = Window.partitionBy("lang", "term")
-    # Tasks count before the shuffle, and dealing by language and term serves all three groupings.
+    # Tasks count before the shuffle. Dealing by language and term serves the join and both groupings.
+    counts = named.mapInArrow(
+        _count_terms, "lang string, source string, term binary, count long, documents long"
+    ).repartition("lang", "term")
+    # Both uses of the shuffle read the same columns, so that Spark runs it once.
+    common = (
+        counts.groupBy("lang", "term")
+        .agg(F.sum("documents").alias("documents"), F.sum("count").alias("lang_count"), F.count("source").alias("parts"))
+        .filter((F.col("documents") >= least_documents) & (F.col("parts") > 0)).drop("documents", "parts")
+    )
     kept = store(
-        named.mapInPandas(_count_terms, "lang string, source string, term binary, count long, documents long")
-        .repartition("lang", "term")
-        .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
-        .withColumn("lang_count", F.sum("count").over(by_term))
-        .withColumn("first", F.row_number().over(by_term.orderBy("source")) == 1)
-        .withColumn("lang_documents", F.sum("documents").over(by_term))
-        .filter(F.col("lang_documents") >= least_documents)
-        .select("lang", "source", F.col("term").cast("string").alias("term"), "count", "lang_count", "first"),
+        counts.join(common.hint("shuffle_hash"), ["lang", "term"]).groupBy("lang", "source", "term").agg(
+            F.sum("count").alias("count"), F.sum("documents").alias("documents"), F.first("lang_count").alias("lang_count")
+        )
+        .withColumn("term", F.col("term").cast("string")),
         "source-terms",
     )
-    langs = kept.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("count").alias("lang_total"))
+    langs = kept.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("count").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     sources = named.select("lang", "source").distinct()
     sizes = sources.groupBy("lang").agg(F.count("*").alias("sources"))

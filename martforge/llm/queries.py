@@ -18,6 +18,7 @@ from martforge.llm.mixing import mix_sources
 from martforge.llm.neighbours import nearest_neighbours
 from martforge.llm.packing import pack_documents
 from martforge.llm.personal import PATTERN_KINDS, find_personal_data
+from martforge.llm.phrases import repeated_passages
 from martforge.llm.quality import fit_quality
 from martforge.llm.sequences import packed_sequences
 from martforge.llm.simhash import near_duplicates
@@ -110,3 +111,8 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Which sources of a language differ most from each other, and the terms typical of each."""
     return source_divergence(_table(spark, folder, "documents"))
+
+
+def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document repeats of earlier ones, and the digest of the rest."""
+    return repeated_passages(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
