@@ -16,32 +16,21 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.tables import store, whole_groups
+from martforge.llm.tables import store
 from martforge.llm.wordbytes import MULTIPLIER, pieces
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 6
-# Words whose hashes a task remembers.
-MOST_WORDS = 500_000
-# Runs that one automaton holds, unless a single anchor has more.
-AUTOMATON_RUNS = 50_000
+ANCHOR_WORDS = 8
+# Distinct passages that a task gathers before they go out.
+MOST_PASSAGES = 200_000
+# Passages whose runs one automaton holds, unless a single anchor has more.
+SHARD_PASSAGES = 20_000
 NO_ID = 2**63 - 1
 
 
-class WordCodes(dict):
-    """A hash of each word, computed once while memory allows."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > MOST_WORDS:
-            self.clear()
-        self[word] = code = xxhash.xxh64_intdigest(word)
-        return code
-
-
 def blocks(text: bytes | None) -> Iterator[tuple[int, list[bytes]]]:
     """A text's words in blocks, each with its first word's position. Every run of words lies in exactly one block."""
     start, tail = 0, []
@@ -52,31 +41,57 @@ def blocks(text: bytes | None) -> Iterator[tuple[int, list[bytes]]]:
         start += len(words) - len(tail)
 
 
-def anchors(words: list[bytes], codes: WordCodes) -> np.ndarray:
-    """The anchor of each run of ``WINDOW_WORDS`` words."""
-    phrases = len(words) - ANCHOR_WORDS + 1
-    if len(words) < WINDOW_WORDS:
-        return np.zeros(0, np.int64)
-    code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    hashes = np.zeros(phrases, np.uint64)
-    for place in range(ANCHOR_WORDS):
-        hashes = hashes * np.uint64(MULTIPLIER) + code[place:place + phrases]
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(MULTIPLIER)
-    return np.lib.stride_tricks.sliding_window_view(hashes, WINDOW_WORDS - ANCHOR_WORDS + 1).min(axis=1).view(np.int64)
+class PhraseHashes:
+    """Hashes of all phrases of a text at once, from prefix sums over its bytes."""
+
+    def __init__(self):
+        self.weights = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def _reach(self, size: int) -> None:
+        if size > len(self.powers):
+            size = 1 << size.bit_length()
+            self.powers = np.cumprod(np.full(size, MULTIPLIER, np.uint64))
+            self.inverses = np.cumprod(np.full(size, pow(MULTIPLIER, -1, 2**64), np.uint64))
+
+    def anchors(self, line: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The anchor of each run of ``WINDOW_WORDS`` words, and where each run begins and ends.
+
+        The words of ``line`` are joined by single spaces.
+        """
+        codes = np.frombuffer(line, np.uint8)
+        self._reach(len(codes) + 1)
+        spaces = np.flatnonzero(codes == 32)
+        begin, end = np.append(0, spaces + 1), np.append(spaces, len(codes))
+        if len(begin) < WINDOW_WORDS:
+            return (np.zeros(0, np.int64),) * 3
+        sums = np.append(np.uint64(0), np.cumsum(self.weights[codes] * self.powers[:len(codes)]))
+        first = begin[:len(begin) - ANCHOR_WORDS + 1]
+        lowest = (sums[end[ANCHOR_WORDS - 1:]] - sums[first]) * self.inverses[first]
+        lowest ^= lowest >> np.uint64(32)
+        lowest *= np.uint64(MULTIPLIER)
+        lowest ^= lowest >> np.uint64(29)
+        covered, width = 1, WINDOW_WORDS - ANCHOR_WORDS + 1
+        while covered < width:
+            step = min(covered, width - covered)
+            lowest = np.minimum(lowest[:-step], lowest[step:])
+            covered += step
+        return lowest.view(np.int64), begin[:len(lowest)], end[WINDOW_WORDS - 1:]
 
 
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each document's number of words, their digest and its anchors."""
-    codes = WordCodes()
+    hashes = PhraseHashes()
     for batch in batches:
         rows = []
         for text in batch["text"]:
             count, digest, found = 0, hashlib.sha256(), [np.zeros(0, np.int64)]
             for start, words in blocks(text):
-                found.append(anchors(words, codes))
+                line = b" ".join(words)
+                anchor = hashes.anchors(line)[0]
+                found.append(anchor[np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]])
                 new = words[count - start:]
-                digest.update((b" " if count and new else b"") + b" ".join(new))
+                digest.update(line if not count else b" " + b" ".join(new) if new else b"")
                 count += len(new)
             rows.append((count, digest.hexdigest(), np.unique(np.concatenate(found))))
         table = pd.DataFrame(rows, columns=["n_words", "words_sha256", "anchors"])
@@ -96,24 +111,50 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The stretches of each document whose runs share a recurring anchor, as words."""
-    codes = WordCodes()
+    hashes = PhraseHashes()
     for batch in batches:
         rows = []
         for own_id, text_hash, text, recurring in batch.itertuples(index=False):
             recurring = np.sort(recurring)
             for start, words in blocks(text):
-                anchor = anchors(words, codes)
+                line = b" ".join(words)
+                anchor, begin, end = hashes.anchors(line)
                 if not len(anchor):
                     continue
-                begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-                ends = np.append(begins[1:], len(anchor)) + WINDOW_WORDS - 1
-                place = np.minimum(np.searchsorted(recurring, anchor[begins]), len(recurring) - 1)
-                for i in np.flatnonzero(recurring[place] == anchor[begins]).tolist():
-                    rows.append((
-                        own_id, text_hash, start + int(begins[i]), int(anchor[begins[i]]), b" ".join(words[begins[i]:ends[i]])
-                    ))
+                first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+                last = np.append(first[1:], len(anchor)) - 1
+                place = np.minimum(np.searchsorted(recurring, anchor[first]), len(recurring) - 1)
+                known = recurring[place] == anchor[first]
+                first, last = first[known], last[known]
+                for run, value, left, right in zip(
+                    (start + first).tolist(), anchor[first].tolist(), begin[first].tolist(), end[last].tolist()
+                ):
+                    words = line[left:right]
+                    rows.append((own_id, text_hash, run, value, hashlib.md5(words).digest(), words))
         if rows:
-            yield pd.DataFrame(rows, columns=["own_id", "text_hash", "start", "anchor", "words"])
+            yield pd.DataFrame(rows, columns=["own_id", "text_hash", "start", "anchor", "passage", "words"])
+
+
+def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's distinct passages, with the smallest and largest document that holds each."""
+    held: dict[bytes, list] = {}
+
+    def flush() -> pd.DataFrame:
+        rows = pd.DataFrame(list(held.values()), columns=["anchor", "passage", "words", "first_id", "last_id"])
+        held.clear()
+        return rows
+
+    for batch in batches:
+        for anchor, passage, words, own_id in batch.itertuples(index=False):
+            known = held.setdefault(passage, [anchor, passage, words, own_id, own_id])
+            if own_id < known[3]:
+                known[3] = own_id
+            elif own_id > known[4]:
+                known[4] = own_id
+        if len(held) > MOST_PASSAGES:
+            yield flush()
+    if held:
+        yield flush()
 
 
 def first_documents(passages: list[tuple[bytes, int]]) -> list[list[int]]:
@@ -136,28 +177,45 @@ def first_documents(passages: list[tuple[bytes, int]]) -> list[list[int]]:
 
 
 def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compile a shard's recurring passages and stream them through the automata."""
-    held: list[pd.DataFrame] = []
+    """Compile a shard's recurring passages and stream them through the automata.
+
+    The rows are sorted by anchor, and an anchor's passages belong to one automaton.
+    """
 
-    def result() -> pd.DataFrame:
+    def result(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        # Tasks that found the same passage each sent it.
+        rows = rows.sort_values(["anchor", "passage", "first_id"], ignore_index=True)
+        passage, last_id = rows["passage"].to_numpy(), rows["last_id"].to_numpy()
+        begins = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
+        rows = rows.iloc[begins].assign(last_id=np.maximum.reduceat(last_id, begins))
+        anchor, first_id = rows["anchor"].to_numpy(), rows["first_id"].to_numpy()
+        begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        sizes = np.diff(np.append(begins, len(rows)))
+        # Runs that only one document holds don't recur. A passage that is alone with its anchor
+        # recurs as a whole, and only those that differ around the same anchor need a search.
+        recurs = np.minimum.reduceat(first_id, begins) < np.maximum.reduceat(rows["last_id"].to_numpy(), begins)
+        alone = rows[np.repeat(recurs & (sizes == 1), sizes)]
+        if len(alone):
+            runs = alone["words"].map(lambda words: words.count(b" ") + 2 - WINDOW_WORDS)
+            firsts = [[first] * count for first, count in zip(alone["first_id"].tolist(), runs.tolist())]
+            yield pd.DataFrame({"passage": alone["passage"].to_numpy(), "firsts": firsts})
+        rows = rows[np.repeat(recurs & (sizes > 1), sizes)]
+        if len(rows):
+            firsts = first_documents(list(zip(rows["words"], rows["first_id"].tolist())))
+            yield pd.DataFrame({"passage": rows["passage"].to_numpy(), "firsts": firsts})
+
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) < SHARD_PASSAGES:
+            continue
         rows = pd.concat(held)
-        held.clear()
-        firsts = first_documents(list(zip(rows["words"], rows["first_id"])))
-        return pd.DataFrame({"passage": rows["passage"].to_numpy(), "firsts": firsts})
-
-    size = 0
-    for groups in whole_groups(batches, ["anchor"]):
-        for group in groups:
-            # Runs that only one document holds don't recur.
-            if group["first_id"].min() == group["last_id"].max():
-                continue
-            held.append(group)
-            size += len(group) * ANCHOR_WORDS
-            if size > AUTOMATON_RUNS:
-                yield result()
-                size = 0
+        last = int(rows["anchor"].searchsorted(rows["anchor"].iloc[-1]))
+        if last:
+            yield from result(rows.iloc[:last])
+        held = [rows.iloc[last:]]
     if held:
-        yield result()
+        yield from result(pd.concat(held))
 
 
 def _kept_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,16 +265,14 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     row = ["own_id", "text_hash"]
     touched = store(texts.join(recurring.hint("shuffle_hash"), row).select(*row, "text", "recurring"), "repeating-texts")
     passages = store(
-        touched.mapInPandas(_passages, "own_id long, text_hash long, start long, anchor long, words binary")
-        .withColumn("passage", F.unhex(F.md5("words"))),
+        touched.mapInPandas(
+            _passages, "own_id long, text_hash long, start long, anchor long, passage binary, words binary"
+        ),
         "passages",
     )
     located = store(
-        passages.groupBy("passage")
-        .agg(
-            F.first("anchor").alias("anchor"), F.first("words").alias("words"),
-            F.min("own_id").alias("first_id"), F.max("own_id").alias("last_id"),
-        )
+        passages.select("anchor", "passage", "words", "own_id")
+        .mapInPandas(_distinct, "anchor long, passage binary, words binary, first_id long, last_id long")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInPandas(_locate, "passage binary, firsts array<long>"),
         "located-passages",

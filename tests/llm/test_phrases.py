@@ -32,7 +32,7 @@ def key(row: tuple) -> tuple:
 
 @pytest.mark.parametrize("seed,groups", [(1, 50_000), (2, 40)])
 def test_repeats_equal_plain_look(documents, monkeypatch, seed, groups):
-    monkeypatch.setattr("martforge.llm.phrases.AUTOMATON_RUNS", groups)
+    monkeypatch.setattr("martforge.llm.phrases.SHARD_PASSAGES", groups)
     monkeypatch.setattr("martforge.llm.wordbytes.GROUP_BYTES", 2_000)
     rng = random.Random(seed)
 
