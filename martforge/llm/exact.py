@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.tables import store
+from martforge.llm.tables import drop_repeated_rows, store
 
 BLOCK_BYTES = 8_192
 KEPT = ["doc_id", "text_hash", "place", "blocks"]
@@ -140,7 +140,11 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def drop_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``documents`` without the rows that ``exact_duplicates`` doesn't keep, with all their columns."""
+    """``documents`` without the rows that ``exact_duplicates`` doesn't keep, with all their columns.
+
+    Of rows that repeat both id and text one stays.
+    """
+    documents = drop_repeated_rows(documents)
     dropped = exact_duplicates(documents, block_bytes).filter("not kept").select("doc_id", "text_sha256").distinct()
     digest = F.sha2(F.coalesce(documents["text"].cast("binary"), F.lit(b"")), 256)
     same = documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"])

@@ -48,7 +48,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from the labelled ones."""
     documents = _table(spark, folder, "documents")
     model = fit_toxicity(documents, _table(spark, folder, "labels"))
-    return _scored(documents, model.score("text"), TOXIC_FROM)
+    # Without labels nothing speaks for either class, so every document counts as ordinary.
+    return _scored(documents, model.score("text") if model else F.lit(0.0), TOXIC_FROM)
 
 
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.components import connected_components
-from martforge.llm.tables import store, whole_groups
+from martforge.llm.tables import drop_repeated_rows, store, whole_groups
 from martforge.llm.wordbytes import word_groups
 
 SHINGLE_WORDS = 3
@@ -234,7 +234,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``documents`` with one row of each group, that of the smallest id, and with all columns."""
+    """``documents`` with one row of each group, that of the smallest id, and with all columns.
+
+    Of rows that repeat both id and text one stays.
+    """
+    documents = drop_repeated_rows(documents)
     dropped = (
         near_duplicates(documents, shingle_words, most_bits)
         .filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct()

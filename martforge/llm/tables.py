@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martforge.session import new_run_dir
 
@@ -23,6 +24,21 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def drop_repeated_rows(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each id and text. Only texts of repeated rows are shuffled, so usually none."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    hashed = documents.withColumn("_text_hash", F.xxhash64(text))
+    repeated = store(
+        hashed.groupBy(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash")).count().filter("count > 1"),
+        "repeated-rows",
+    )
+    if repeated.isEmpty():
+        return documents
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    once = hashed.join(repeated, same, "left_semi").withColumn("_text", text).dropDuplicates(["doc_id", "_text"])
+    return hashed.join(repeated, same, "left_anti").unionByName(once.drop("_text")).drop("_text_hash")
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[list[pd.DataFrame]]:
     """The groups of a partition that is sorted by ``keys``, a batch's worth at a time.
 

@@ -1,24 +1,22 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary documents.
 
-A word is predicted from the word before it. A pair that is new to a class backs
-off to the word's own bytes, each predicted from the bytes before it. From there
-both classes back off to the same shorter histories, byte by byte, on
-continuation counts: how many different bytes precede an n-gram in the
-vocabulary of all documents. So the models know phrases of ordinary words as
-well as unseen forms of an expression.
-
-Most words of a toxic document are ordinary. So a document's figure is the
-log-likelihood by which its words favour the toxic model, counted beyond a
-margin per word and divided by the number of words. A logistic curve, fitted on
+A word is predicted from the word before it, then by itself, each time on discounted
+counts of its class. What the discounts leave goes to a distribution that both
+classes share: how many different words precede a word in all documents. So a
+rare expression is weighed by what the whole corpus knows of it, and a word that is new
+to both classes favours neither.
+
+Most words of a toxic document are ordinary, and chance makes each of them favour one model
+a little. So a document's figure is the difference of its log-likelihoods under both models
+as far as a word exceeds a margin, divided by the number of words. A logistic curve, fitted on
 labelled documents that the models haven't seen, turns it into a probability.
 """
 
 from __future__ import annotations
 
-import string
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -27,233 +25,68 @@ from pyspark.sql import functions as F
 
 from martforge.llm.labelled import fit_logistic, fold, sigmoid, training_labels
 from martforge.llm.tables import store
-from martforge.llm.wordbytes import MIX, MULTIPLIER, WordBytes, WordTable, word_groups
 
-HISTORY = 11
-GRAM_BITS = 21
-DISCOUNT = 0.9
-# Chance puts many pairs of words into up to three texts of a class, so these teach nothing.
-PAIR_DISCOUNT = 3.0
-MARGIN = 3.0
-MOST_LABELLED_ROWS = 20_000
+# Chance puts many words and pairs of words behind up to three words of a class, so these teach nothing.
+DISCOUNT = 3.0
+# Near copies of a text with a few changed words repeat its pairs in somewhat different company.
+PAIR_DISCOUNT = 8.0
+MOST_LABELLED_ROWS = 10_000
 CALIBRATION_FOLD = 4
-# Words and pairs counted in a task before their counts go out.
-FLUSH_WORDS = 500_000
-# Words whose n-grams are made distinct at once.
-VOCABULARY_BLOCK = 100_000
-# An expression is the same with any punctuation around it.
-PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-
-
-def _plain_words(texts: Iterable[bytes | None]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Words without punctuation, in groups, with their texts' rows."""
-    return word_groups((text.translate(PLAIN) if text else None for text in texts), lower=False)
-
-
-def _lower_bytes(text: Column) -> Column:
-    """Text in lower case, accented and other letters included, as UTF-8."""
-    return F.lower(text.cast("string")).cast("binary")
-
-
-def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.int32)
-
-
-def _grams(words: WordBytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every predicted byte: its place, where its history begins, and the buckets of its n-gram and history."""
-    at = np.arange(len(words.codes))
-    at = at[at > words.first[words.word]]
-    begin = np.maximum(words.first[words.word[at]], at - HISTORY)
-    return at, begin, _bucket(words.hashes(begin, at + 1), GRAM_BITS), _bucket(words.hashes(begin, at), GRAM_BITS)
-
-
-def _names(words: WordBytes) -> np.ndarray:
-    """A hash of each whole word."""
-    return words.hashes(words.first, words.first + words.sizes)
-
-
-def _pair_names(previous: np.ndarray, following: np.ndarray) -> np.ndarray:
-    return (previous * MIX + following) * np.uint64(MULTIPLIER)
-
-
-def _find(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``asked`` in the sorted ``keys``, and which of them are there."""
-    if not len(keys):
-        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
-    place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    return place, keys[place] == asked
-
-
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's distinct words, with their counts in either class."""
-    seen, counts = set(), (Counter(), Counter())
-
-    def flush() -> Iterator[pd.DataFrame]:
-        words = list(seen)
-        yield pd.DataFrame({
-            "word": words, "toxic": [float(counts[1][word]) for word in words],
-            "ordinary": [float(counts[0][word]) for word in words],
-        })
-        for kind in (seen, *counts):
-            kind.clear()
-
-    for batch in batches:
-        target = batch["target"].fillna(-1).astype(int).to_numpy()
-        for words, rows in _plain_words(batch["text"]):
-            seen.update(words)
-            for kind in (0, 1):
-                if (target[rows] == kind).any():
-                    counts[kind].update(words[i] for i in np.flatnonzero(target[rows] == kind))
-            if len(seen) > FLUSH_WORDS:
-                yield from flush()
-    yield from flush()
-
-
-def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many texts of either class each pair of words occurs; ``following`` 0 has the sum over all that follow."""
-    pairs = (Counter(), Counter())
+# How much a word has to favour the toxic model before it counts.
+MARGIN = 1.7
+# Relative error of the number of different words before a word.
+CONTEXT_ERROR = 0.2
+CLASSES = ["ordinary", "toxic"]
 
-    def flush() -> Iterator[pd.DataFrame]:
-        both = list(pairs[0].keys() | pairs[1].keys())
-        known = list({word for pair in both for word in pair})
-        place = dict(zip(known, range(len(known))))
-        name = _names(WordBytes(known)).view(np.int64)
-        before = np.array([place[previous] for previous, _ in both], np.int64)
-        after = np.array([place[word] for _, word in both], np.int64)
-        toxic, ordinary = (np.array([pairs[kind][pair] for pair in both], float) for kind in (1, 0))
-        yield pd.DataFrame({"previous": name[before], "following": name[after], "toxic": toxic, "ordinary": ordinary})
-        yield pd.DataFrame({
-            "previous": name, "following": 0,
-            "toxic": np.bincount(before, toxic, len(known)), "ordinary": np.bincount(before, ordinary, len(known)),
-        })
-        for kind in pairs:
-            kind.clear()
 
-    for batch in batches:
-        target = batch["target"].to_numpy()
-        last_row, last_word, in_text = -1, b"", set()
-        for words, rows in _plain_words(batch["text"]):
-            ends = np.flatnonzero(np.append(rows[1:] != rows[:-1], True)) + 1 if len(rows) else []
-            begin = 0
-            for end in ends:
-                row, own = rows[begin], words[begin:end]
-                if row != last_row:
-                    in_text = set()
-                new = set(zip([last_word, *own], own) if row == last_row else zip(own, own[1:])) - in_text
-                pairs[target[row]].update(new)
-                in_text |= new
-                last_row, last_word, begin = row, own[-1], end
-            if len(pairs[0]) + len(pairs[1]) > FLUSH_WORDS:
-                yield from flush()
-    yield from flush()
+def plain_text(text: Column) -> Column:
+    """Words in lower case, with single spaces for anything between them: an expression is the same in any punctuation."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[\s\p{Punct}]+", " "))
 
 
-def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct n-grams of the vocabulary, as history, predicted byte and the byte before the history."""
-
-    def distinct(words: list[bytes], labelled: np.ndarray) -> Iterator[pd.DataFrame]:
-        packed = WordBytes(words)
-        at = np.arange(len(packed.codes))
-        for size in range(HISTORY):
-            at = at[at - size > packed.first[packed.word[at]]]
-            history = packed.hashes(at - size, at)
-            code = packed.codes[at].astype(np.int32) * 256 + packed.codes[at - size - 1]
-            known = labelled[packed.word[at]]
-            # Labelled words come first, so that an n-gram of any of them is marked.
-            order = np.argsort(~known, kind="stable")
-            _, first = np.unique(_pair_names(history, code.astype(np.uint64))[order], return_index=True)
-            first = order[first]
-            yield pd.DataFrame({"history": history[first].view(np.int64), "code": code[first], "labelled": known[first]})
-
-    words, labelled = [], []
-    for batch in batches:
-        words += batch["word"].tolist()
-        labelled += batch["labelled"].tolist()
-        if len(words) >= VOCABULARY_BLOCK:
-            yield from distinct(words, np.array(labelled, bool))
-            words, labelled = [], []
-    yield from distinct(words, np.array(labelled, bool))
-
-
-def _continuations(vocabulary: DataFrame) -> DataFrame:
-    """Continuation counts of the labelled words' n-grams, with those of their histories.
-
-    ``count`` is the number of different bytes before the n-gram in the whole
-    vocabulary, ``total`` its sum over all bytes that follow the history, and
-    ``kinds`` the number of these.
-    """
-    by_byte = (
-        vocabulary.select("word", (F.col("toxic") + F.col("ordinary") > 0).alias("labelled"))
-        .mapInPandas(_contexts, "history long, code int, labelled boolean")
-        .repartition("history")
-        .groupBy("history", "code").agg(F.max("labelled").alias("labelled"))
-        .groupBy("history", F.shiftright("code", 8).alias("byte"))
-        .agg(F.count("*").cast("int").alias("count"), F.max("labelled").alias("labelled"))
-    )
-    follows = F.struct("byte", "count")
-    return (
-        by_byte.groupBy("history")
-        .agg(
-            F.sum("count").cast("int").alias("total"), F.count("*").cast("int").alias("kinds"),
-            F.collect_list(F.when(F.col("labelled"), follows)).alias("follows"),
-        )
-        .select("history", "total", "kinds", F.explode("follows").alias("next"))
-        .select("history", "total", "kinds", "next.*")
-    )
-
-
-FIGURES = np.dtype([("name", np.uint64), ("ratio", np.float32), ("after", np.float32)])
+def phrases(texts: DataFrame, size: int, *others: str) -> DataFrame:
+    """Each ``word`` of each text with the ``previous`` one, and for a ``size`` of 3 with the ``earlier`` one; empty before the text."""
+    words = F.split(plain_text(F.col("text")), " ")
+    names = ["earlier", "previous", "word"][-size:]
+    columns = [F.concat(*[F.array(F.lit(""))] * shift, words).alias(name) for shift, name in zip(range(size - 1, -1, -1), names)]
+    # Behind the last word the columns go on for a while.
+    phrase = F.explode(F.arrays_zip(*columns)).alias("phrase")
+    return texts.select(*others, phrase).select(*others, "phrase.*").filter("word is not null")
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of the toxic to the ordinary model.
+    """Log-likelihood ratios of the toxic to the ordinary model, by place in ``words``.
 
-    ``seen`` has them by n-gram and ``backoff``, where it is new, by history. ``after`` is
-    the backoff of each word in ``previous``, and ``pair_ratio`` the ratio of each pair of words in ``pairs``.
+    ``alone`` has them for each word by itself, and behind the last word for unknown ones. ``after`` is what
+    backing off from a previous word adds. ``pairs`` are sorted, as previous place times the number of places plus place.
     """
 
-    seen: np.ndarray
-    backoff: np.ndarray
-    previous: np.ndarray
+    words: list[str]
+    alone: np.ndarray
     after: np.ndarray
     pairs: np.ndarray
     pair_ratio: np.ndarray
     slope: float = 1.0
     intercept: float = 0.0
 
-    def word_figures(self, words: list[bytes]) -> np.ndarray:
-        """Each word's name, its ratio by its own bytes, and the backoff that it gives the next word."""
-        packed = WordBytes(words)
-        at, _, gram, history = _grams(packed)
-        ratio = self.seen[gram]
-        ratio = np.where(np.isnan(ratio), self.backoff[history], ratio)
-        figures = np.zeros(len(words), FIGURES)
-        figures["name"] = _names(packed)
-        figures["ratio"] = np.bincount(packed.word[at], ratio, len(words))
-        place, found = _find(self.previous, figures["name"])
-        figures["after"][found] = self.after[place[found]]
-        return figures
-
-    def figures(self, table: WordTable, texts: pd.Series) -> np.ndarray:
-        """Square root of each text's mean excess per word; empty texts count as free of it."""
-        total, count = np.zeros(len(texts)), np.zeros(len(texts))
-        last_row, last = -1, np.zeros(1, FIGURES)
-        for words, rows in _plain_words(texts):
-            if not words:
-                continue
-            place, figures = table.rows(words)
-            own = figures[place]
-            before = np.concatenate([last, own[:-1]])
-            follows = np.append(last_row, rows[:-1]) == rows
-            ratio = own["ratio"] + np.where(follows, before["after"], 0)
-            pair, found = _find(self.pairs, _pair_names(before["name"], own["name"]))
-            found &= follows
-            ratio[found] = self.pair_ratio[pair[found]]
-            total += np.bincount(rows, np.maximum(ratio - MARGIN, 0), len(texts))
-            count += np.bincount(rows, minlength=len(texts))
-            last_row, last = rows[-1], own[-1:]
-        return np.sqrt(total / np.maximum(count, 1))
+    def figures(self, texts: pd.Series, places: dict[str, int]) -> np.ndarray:
+        """Square root of the mean excess per word of each text of ``plain_text``; texts without words have none."""
+        found, unknown = np.zeros(len(texts)), len(self.words)
+        for row, text in enumerate(texts):
+            words = text.split(" ")
+            place = np.fromiter(map(places.get, words, repeat(unknown)), np.int64, len(words))
+            previous = np.append(places.get("", unknown), place[:-1])
+            ratio = self.alone[place] + self.after[previous]
+            if len(self.pairs):
+                pair = previous * (unknown + 1) + place
+                at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+                ratio = np.where(self.pairs[at] == pair, self.pair_ratio[at], ratio)
+            found[row] = np.maximum(ratio - MARGIN, 0).mean() if text else 0.0
+        return np.sqrt(found)
+
+    def places(self) -> dict[str, int]:
+        return dict(zip(self.words, range(len(self.words))))
 
     def score(self, text: str | Column) -> Column:
         """Probability that a text is toxic."""
@@ -261,111 +94,92 @@ class ToxicityModel:
 
         @F.pandas_udf("double")
         def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            table = WordTable(self.word_figures)
+            places = self.places()
             for texts in batches:
-                yield pd.Series(sigmoid(self.slope * self.figures(table, texts) + self.intercept))
-
-        return toxicity(_lower_bytes(column))
-
-
-def _shared_likelihood(words: WordBytes, at: np.ndarray, begin: np.ndarray, shared: pd.DataFrame) -> np.ndarray:
-    """Likelihood of the bytes ``at`` given histories shorter than those from ``begin``, from the shortest one up."""
-    keys = _pair_names(shared["history"].to_numpy().view(np.uint64), shared["byte"].to_numpy().astype(np.uint64))
-    order = np.argsort(keys)
-    keys, total = keys[order], shared["total"].to_numpy()[order]
-    share = (shared["count"].to_numpy()[order] - DISCOUNT) / total
-    backs_off = DISCOUNT * shared["kinds"].to_numpy()[order] / total
-    likelihood = np.full(len(at), 1 / 256)
-    for size in range(HISTORY):
-        longer = np.flatnonzero(at - size > begin)
-        end = at[longer]
-        place, found = _find(keys, _pair_names(words.hashes(end - size, end), words.codes[end].astype(np.uint64)))
-        longer, place = longer[found], place[found]
-        likelihood[longer] = share[place] + backs_off[place] * likelihood[longer]
-    return likelihood
-
-
-def _class_parts(count: np.ndarray, history: np.ndarray, total: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
-    """A class's discounted share of each count after its history, and the weight that each history backs off with."""
-    share = np.maximum(count - discount, 0) / np.maximum(total[history], 1)
-    return share, 1 - np.bincount(history, share, len(total))
-
-
-def _ratios(own: pd.DataFrame, pairs: pd.DataFrame, shared: pd.DataFrame) -> ToxicityModel:
-    """Both models' log-likelihood ratios from the counts of labelled words and pairs, and the continuation counts."""
-    own = own.sort_values("word")
-    words = WordBytes(own["word"].tolist())
-    at, begin, gram, history = _grams(words)
-    gram, first, place = np.unique(gram, return_index=True, return_inverse=True)
-    history, size = history[first], 1 << GRAM_BITS
-    shorter = _shared_likelihood(words, at[first], begin[first], shared)
-    names = _names(words)
-    by_name = np.argsort(names)
-
-    totals = pairs[pairs["following"] == 0].sort_values("previous", key=lambda names: names.to_numpy().view(np.uint64))
-    pairs = pairs[pairs["following"] != 0]
-    previous = totals["previous"].to_numpy(np.int64).view(np.uint64)
-    before, following = (pairs[side].to_numpy(np.int64).view(np.uint64) for side in ("previous", "following"))
-    before_place = _find(previous, before)[0]
-    word = by_name[_find(names[by_name], following)[0]] if len(pairs) else np.zeros(0, np.int64)
-
-    byte_log, byte_weight, word_log, pair_log, pair_weight = [], [], [], [], []
-    for kind in ("ordinary", "toxic"):
-        count = np.bincount(place, own[kind].to_numpy()[words.word[at]], len(gram))
-        share, weight = _class_parts(count, history, np.bincount(history, count, size), DISCOUNT)
-        byte_log.append(np.log(share + weight[history] * shorter))
-        byte_weight.append(np.log(weight))
-        word_log.append(np.bincount(words.word[at], byte_log[-1][place], len(own)))
-        share, weight = _class_parts(pairs[kind].to_numpy(), before_place, totals[kind].to_numpy(), PAIR_DISCOUNT)
-        pair_log.append(np.log(share + weight[before_place] * np.exp(word_log[-1][word])))
-        pair_weight.append(np.log(weight))
-    seen = np.full(size, np.nan, np.float32)
-    seen[gram] = byte_log[1] - byte_log[0]
-    after, ratio = pair_weight[1] - pair_weight[0], pair_log[1] - pair_log[0]
-    # A pair is only kept if it counts otherwise than by backing off.
-    backed_off = after[before_place] + (word_log[1] - word_log[0])[word]
-    kept = np.flatnonzero(np.maximum(ratio, MARGIN) != np.maximum(backed_off, MARGIN))
-    pair_names = _pair_names(before[kept], following[kept])
-    order = np.argsort(pair_names)
+                yield pd.Series(sigmoid(self.slope * self.figures(texts, places) + self.intercept))
+
+        return toxicity(plain_text(column))
+
+
+def _ratios(words: pd.DataFrame, previous: pd.DataFrame, pairs: pd.DataFrame, totals: dict[str, float]) -> ToxicityModel:
+    """Both models' log-likelihood ratios from discounted counts and the shared distribution."""
+    names = sorted({*words["word"], *previous["previous"]})
+    place = dict(zip(names, range(len(names))))
+    unknown = len(names)
+    contexts = np.zeros(unknown + 1)
+    contexts[words["word"].map(place)] = words["contexts"]
+    shared = np.maximum(contexts, 1) / max(totals["contexts"], contexts.sum(), 1)
+    before, after = pairs["previous"].map(place).to_numpy(np.int64), pairs["word"].map(place).to_numpy(np.int64)
+    alone, weight, together = [], [], []
+    for kind in CLASSES:
+        share = np.zeros(unknown + 1)
+        share[words["word"].map(place)] = np.maximum(words[kind] - DISCOUNT, 0) / max(totals[kind], 1)
+        single = share + (1 - share.sum()) * shared
+        left = np.ones(unknown + 1)
+        total = np.ones(unknown + 1)
+        total[previous["previous"].map(place)] = np.maximum(previous[kind], 1)
+        share = np.maximum(pairs[kind].to_numpy() - PAIR_DISCOUNT, 0) / total[before]
+        left -= np.bincount(before, share, unknown + 1)
+        alone.append(np.log(single))
+        weight.append(np.log(left))
+        together.append(np.log(share + left[before] * single[after]))
+    key = before * (unknown + 1) + after
+    order = np.argsort(key)
     return ToxicityModel(
-        seen, (byte_weight[1] - byte_weight[0]).astype(np.float32), previous, after.astype(np.float32),
-        pair_names[order], ratio[kept][order].astype(np.float32),
+        names, alone[1] - alone[0], weight[1] - weight[0], key[order], (together[1] - together[0])[order]
     )
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labelled_rows: int = MOST_LABELLED_ROWS) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, most_labelled_rows: int = MOST_LABELLED_ROWS
+) -> ToxicityModel | None:
     """Fit the models on ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    The continuation counts cover the words of every document. Class counts come from
-    at most ``most_labelled_rows`` labelled ones outside the held-out fold, and only
-    what concerns their words and pairs of words goes to the driver. NULL texts
-    count as empty. Without labels every score is one half.
+    A word or pair counts once for each different word before it, so copies of a text add nothing.
+    Class counts come from at most ``most_labelled_rows`` labelled texts outside the held-out fold. Both classes learn from equally many, since discounts would weigh more on the one
+    with fewer. Only words and pairs above their discount go to the
+    driver. The shared distribution covers the words of every document. NULL texts count as
+    empty. Without labels of both kinds there is nothing to compare, and the result is None.
     """
-    chosen = training_labels(labels, "toxic", most_labelled_rows)
-    texts = documents.select("doc_id", _lower_bytes(F.col("text")).alias("text"))
-    to_learn = chosen.filter(fold("doc_id") != CALIBRATION_FOLD)
-    sums = [F.sum(kind).cast("float").alias(kind) for kind in ("toxic", "ordinary")]
-    words = store(
-        texts.join(F.broadcast(to_learn), "doc_id", "left").select("text", "target")
-        .mapInPandas(_count_words, "word binary, toxic double, ordinary double").groupBy("word").agg(*sums),
-        "word-counts",
+    usable = labels.filter(fold("doc_id") != CALIBRATION_FOLD)
+    by_class = [training_labels(usable.filter(F.col("toxic") == kind), "toxic", most_labelled_rows // 2) for kind in (0, 1)]
+    size = min(chosen.count() for chosen in by_class)
+    if not size:
+        return None
+    to_learn = by_class[0].limit(size).unionByName(by_class[1].limit(size))
+    sums = [F.sum(F.col(kind)).cast("double").alias(kind) for kind in CLASSES]
+    most = F.greatest(*CLASSES)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(to_learn), "doc_id")
+    pairs = store(
+        phrases(labelled, 3, "target").distinct().groupBy("previous", "word")
+        .agg(F.count_if(F.col("target") == 0).alias("ordinary"), F.count_if(F.col("target") == 1).alias("toxic")),
+        "word-pairs",
+    )
+    follows = [F.count_if(F.col(kind) > 0).cast("double").alias(kind) for kind in CLASSES]
+    known = store(
+        pairs.groupBy("word").agg(*follows, F.max(most).alias("in_pair"))
+        .filter((most > DISCOUNT) | (F.col("in_pair") > PAIR_DISCOUNT)),
+        "class-words",
     )
-    # Rarer pairs back off entirely, and so does a word without a more frequent pair.
-    pairs = (
-        texts.join(F.broadcast(to_learn), "doc_id").select("text", "target")
-        .mapInPandas(_count_pairs, "previous long, following long, toxic double, ordinary double")
-        .groupBy("previous", "following").agg(*sums)
-        .filter(F.greatest("toxic", "ordinary") > PAIR_DISCOUNT)
+    # Words that no class knows well are one group, whose words are told apart with what precedes them.
+    contexts = (
+        phrases(documents, 2).join(known.select("word", F.col("word").alias("known")), "word", "left").groupBy("known")
+        .agg(F.approx_count_distinct(F.xxhash64("previous", "word"), CONTEXT_ERROR).cast("double").alias("contexts"))
     )
-    labelled = words.filter(F.col("toxic") + F.col("ordinary") > 0)
-    model = _ratios(*(part.toArrow().to_pandas(self_destruct=True) for part in (labelled, pairs, _continuations(words))))
-    unseen = texts.join(F.broadcast(chosen.filter(fold("doc_id") == CALIBRATION_FOLD)), "doc_id")
+    contexts = store(contexts, "word-contexts")
+    totals = {**pairs.agg(*follows).first().asDict(), "contexts": contexts.agg(F.sum("contexts")).first()[0] or 0.0}
+    words = known.join(contexts.withColumnRenamed("known", "word"), "word")
+    often = pairs.filter(most > PAIR_DISCOUNT)
+    previous = pairs.groupBy("previous").agg(*sums).join(often.select("previous").distinct(), "previous")
+    model = _ratios(*(part.toArrow().to_pandas() for part in (words, previous, often)), totals)
+    calibration = training_labels(labels.filter(fold("doc_id") == CALIBRATION_FOLD), "toxic", most_labelled_rows)
+    unseen = documents.join(F.broadcast(calibration), "doc_id").select(plain_text(F.col("text")).alias("text"), "target")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(model.word_figures)
+        places = model.places()
         for batch in batches:
-            yield pd.DataFrame({"figure": model.figures(table, batch["text"]), "target": batch["target"]})
+            yield pd.DataFrame({"figure": model.figures(batch["text"], places), "target": batch["target"]})
 
-    measured = unseen.select("text", "target").mapInPandas(measure, "figure double, target int").toArrow().to_pandas()
+    measured = unseen.mapInPandas(measure, "figure double, target int").toArrow().to_pandas()
     model.slope, model.intercept = fit_logistic(measured["figure"].to_numpy(), measured["target"].to_numpy())
     return model

@@ -9,7 +9,7 @@ import pytest
 
 from martforge.llm.labelled import fit_logistic, held_out
 from martforge.llm.quality import fit_quality
-from martforge.llm.toxicity import _continuations, fit_toxicity
+from martforge.llm.toxicity import fit_toxicity, phrases
 
 WORDS = ["river", "stone", "walks", "green", "slowly", "under", "bridge", "morning", "letter", "window", "garden", "quiet"]
 ODD_TEXTS = [(10_001, None), (10_002, ""), (10_003, "   "), (10_004, "stone " * 300_000), (None, "river"), (10_001, "é")]
@@ -52,16 +52,22 @@ def test_held_out_rows_teach_nothing(spark, documents):
     turned = [(doc_id, 1 - label if doc_id in out else label) for doc_id, label in labels]
     models = [fit_toxicity(table, spark.createDataFrame(rows, "doc_id long, toxic int")) for rows in (labels, turned)]
     assert models[0].slope == models[1].slope
-    assert models[0].backoff.tobytes() == models[1].backoff.tobytes()
+    assert models[0].alone.tobytes() == models[1].alone.tobytes()
+    assert models[0].pair_ratio.tobytes() == models[1].pair_ratio.tobytes()
 
 
-@pytest.mark.parametrize(("fit", "label"), [(fit_quality, "quality"), (fit_toxicity, "toxic")])
-def test_without_labels_or_documents_scores_are_one_half(spark, documents, fit, label):
+def test_without_labels_or_documents_quality_is_one_half(spark, documents):
     table = documents([(1, "some text"), (2, None)])
-    none = spark.createDataFrame([], f"doc_id long, {label} int")
-    assert [row.score for row in table.select(fit(table, none).score("text").alias("score")).collect()] == [0.5, 0.5]
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert [row.score for row in table.select(fit_quality(table, none).score("text").alias("score")).collect()] == [0.5, 0.5]
     empty = table.filter("false")
-    assert empty.select(fit(empty, none).score("text")).collect() == []
+    assert empty.select(fit_quality(empty, none).score("text")).collect() == []
+
+
+def test_without_labels_of_both_kinds_there_is_no_toxicity_model(spark, documents):
+    table = documents([(i, "some text") for i in range(40)])
+    assert fit_toxicity(table, spark.createDataFrame([], "doc_id long, toxic int")) is None
+    assert fit_toxicity(table, spark.createDataFrame([(i, 0) for i in range(40)], "doc_id long, toxic int")) is None
 
 
 def test_wrong_labels_do_not_move_the_border():
@@ -99,8 +105,20 @@ def test_phrase_of_ordinary_words(spark, documents):
     assert all((row.score >= 0.5) == (row.doc_id % 3 == 0) for row in scored)
 
 
-def test_continuations_count_different_bytes_before(spark):
-    words = [(b"xa", 1.0, 0.0), (b"ya", 0.0, 0.0), (b"yya", 0.0, 0.0), (b"xb", 0.0, 0.0)]
-    found = _continuations(spark.createDataFrame(words, "word binary, toxic double, ordinary double")).collect()
-    after_nothing = {chr(row.byte): row["count"] for row in found if row.history == 0}
-    assert after_nothing == {"x": 1, "a": 2, "\x03": 2}
+def test_phrases_of_words(documents):
+    found = phrases(documents([(1, "One, two!"), (2, None)]), 3, "doc_id").collect()
+    assert sorted(map(tuple, found)) == [(1, "", "", "one"), (1, "", "one", "two"), (2, "", "", "")]
+
+
+def test_copies_of_a_text_do_not_make_its_words_toxic(spark):
+    """The texts are made up; one toxic text has many copies."""
+    words = [f"w{i}" for i in range(300)]
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(words, k=30)) + (" grübbo" if i % 2 else " friend"), i % 2) for i in range(400)]
+    copied = " ".join(f"rare{i}" for i in range(30))
+    rows += [(1_000 + i, copied, 1) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([("w1 grübbo w2",), ("w3 rare3 rare4 w2",), ("w3 friend",)], "text string")
+    scores = [row[0] for row in asked.select(model.score("text")).collect()]
+    assert scores[0] > scores[1] == scores[2]
