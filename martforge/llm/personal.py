@@ -149,6 +149,9 @@ def read_examples(lines: list[str]) -> list[tuple[list[bytes], list[int]]]:
     return examples
 
 
+DIGIT_BYTE = re.compile(rb"[0-9]")
+
+
 @cache
 def packaged_field() -> RandomField:
     """The field trained on the sentences that come with this package."""
@@ -215,12 +218,17 @@ def _learned_words(field: RandomField, table: WordTable, texts: list[bytes]) ->
         ends = np.fromiter((word[-1] in b".!?" for word in words), bool, len(words))
         begins = first | np.append(True, ends[:-1])
         since = np.arange(len(words)) - np.maximum.accumulate(np.where(begins, np.arange(len(words)), 0))
-        begins |= since % SENTENCE_WORDS == 0
-        starts = np.flatnonzero(begins)
         scores = figures[places, :size]
         inner = np.flatnonzero(~begins)
         scores[inner] += figures[places[inner - 1], size:2 * size]
         scores[inner - 1] += figures[places[inner], 2 * size:]
+        # Long sentences are decoded in parts, which part where no number can be.
+        for at in np.flatnonzero((since % SENTENCE_WORDS == 0) & ~begins).tolist():
+            while at < len(words) and not begins[at] and (DIGIT_BYTE.search(words[at - 1]) or DIGIT_BYTE.search(words[at])):
+                at += 1
+            if at < len(words):
+                begins[at] = True
+        starts = np.flatnonzero(begins)
         tags = field.decode(scores, starts, np.diff(np.append(starts, len(words))))
         for at in np.flatnonzero(tags):
             tagged.setdefault(int(rows[at]), []).append((int(number[at] + passed[rows[at]]), int(tags[at])))

@@ -45,13 +45,18 @@ class WordBytes:
 
 SPACE = re.compile(rb"[\x20\x09-\x0d]")
 GROUP_BYTES = 1 << 20
+# White space that no number reaches over. A text that has none for long is cut at any.
+GAP = re.compile(rb"(?<=[^\x20\x09-\x0d0-9()+/-])[\x20\x09-\x0d](?=[^\x20\x09-\x0d0-9()+/-]+[\x20\x09-\x0d])")
+GAP_BYTES = 1 << 16
 
 
 def pieces(text: bytes | None) -> Iterator[bytes]:
-    """A text in pieces of about a megabyte, cut at white space."""
+    """A text in pieces of about a megabyte, cut at white space and not within numbers of several words."""
     at, text = 0, text or b""
     while at < len(text):
-        cut = SPACE.search(text, at + GROUP_BYTES) if len(text) - at > GROUP_BYTES else None
+        cut, reach = None, at + GROUP_BYTES
+        if len(text) > reach:
+            cut = GAP.search(text, reach, reach + GAP_BYTES) or SPACE.search(text, reach)
         end = cut.start() if cut else len(text)
         yield text[at:end]
         at = end

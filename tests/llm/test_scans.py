@@ -61,6 +61,15 @@ def test_random_field_adds_numbers_without_a_strict_form(documents):
     }
 
 
+def test_numbers_are_found_whole_wherever_they_stand(documents, monkeypatch):
+    """The number and the words around it are made up."""
+    monkeypatch.setattr("martforge.llm.wordbytes.GROUP_BYTES", 2_000)
+    number = "(415) 555 0187"
+    texts = {before: "word " * before + f"ring {number} soon " + "word " * 40 for before in [*range(118, 136), *range(380, 405)]}
+    for row in find_personal_data(documents(list(texts.items()))).collect():
+        assert [texts[row.doc_id][span.start:span.end] for span in row.spans] == [number]
+
+
 def test_licence_rules_use_up_their_sentences(documents):
     apache = (
         'Licensed under the Apache License, Version 2.0 (the "License");\n you may not use this file except in compliance\n'
