@@ -95,7 +95,7 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 count += len(new)
             rows.append((count, digest.hexdigest(), np.unique(np.concatenate(found))))
         table = pd.DataFrame(rows, columns=["n_words", "words_sha256", "anchors"])
-        yield pd.concat([batch[["own_id", "text_hash"]].reset_index(drop=True), table], axis=1)
+        yield pd.concat([batch[["own_id", "text_hash", "key"]].reset_index(drop=True), table], axis=1)
 
 
 def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +109,11 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(same[1:] | same[:-1]))
 
 
+def name(words: bytes) -> bytes:
+    """A short name of a passage, by which its occurrences find what is known of it."""
+    return hashlib.md5(words).digest()
+
+
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The stretches of each document whose runs share a recurring anchor, as words."""
     hashes = PhraseHashes()
@@ -130,7 +135,7 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     (start + first).tolist(), anchor[first].tolist(), begin[first].tolist(), end[last].tolist()
                 ):
                     words = line[left:right]
-                    rows.append((own_id, text_hash, run, value, hashlib.md5(words).digest(), words))
+                    rows.append((own_id, text_hash, run, value, name(words), words))
         if rows:
             yield pd.DataFrame(rows, columns=["own_id", "text_hash", "start", "anchor", "passage", "words"])
 
@@ -140,17 +145,17 @@ def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held: dict[bytes, list] = {}
 
     def flush() -> pd.DataFrame:
-        rows = pd.DataFrame(list(held.values()), columns=["anchor", "passage", "words", "first_id", "last_id"])
+        rows = pd.DataFrame(list(held.values()), columns=["anchor", "words", "first_id", "last_id"])
         held.clear()
         return rows
 
     for batch in batches:
-        for anchor, passage, words, own_id in batch.itertuples(index=False):
-            known = held.setdefault(passage, [anchor, passage, words, own_id, own_id])
-            if own_id < known[3]:
+        for anchor, words, own_id in batch.itertuples(index=False):
+            known = held.setdefault(words, [anchor, words, own_id, own_id])
+            if own_id < known[2]:
+                known[2] = own_id
+            elif own_id > known[3]:
                 known[3] = own_id
-            elif own_id > known[4]:
-                known[4] = own_id
         if len(held) > MOST_PASSAGES:
             yield flush()
     if held:
@@ -184,9 +189,9 @@ def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def result(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         # Tasks that found the same passage each sent it.
-        rows = rows.sort_values(["anchor", "passage", "first_id"], ignore_index=True)
-        passage, last_id = rows["passage"].to_numpy(), rows["last_id"].to_numpy()
-        begins = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
+        rows = rows.sort_values(["anchor", "words", "first_id"], ignore_index=True)
+        words, last_id = rows["words"].to_numpy(), rows["last_id"].to_numpy()
+        begins = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
         rows = rows.iloc[begins].assign(last_id=np.maximum.reduceat(last_id, begins))
         anchor, first_id = rows["anchor"].to_numpy(), rows["first_id"].to_numpy()
         begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
@@ -198,11 +203,11 @@ def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(alone):
             runs = alone["words"].map(lambda words: words.count(b" ") + 2 - WINDOW_WORDS)
             firsts = [[first] * count for first, count in zip(alone["first_id"].tolist(), runs.tolist())]
-            yield pd.DataFrame({"passage": alone["passage"].to_numpy(), "firsts": firsts})
+            yield pd.DataFrame({"passage": alone["words"].map(name).to_numpy(), "firsts": firsts})
         rows = rows[np.repeat(recurs & (sizes > 1), sizes)]
         if len(rows):
             firsts = first_documents(list(zip(rows["words"], rows["first_id"].tolist())))
-            yield pd.DataFrame({"passage": rows["passage"].to_numpy(), "firsts": firsts})
+            yield pd.DataFrame({"passage": rows["words"].map(name).to_numpy(), "firsts": firsts})
 
     held: list[pd.DataFrame] = []
     for batch in batches:
@@ -247,23 +252,25 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     own_id: Column = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     texts = documents.select(
-        own_id.alias("own_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")
+        own_id.alias("own_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"),
+        # Finds a row's anchors again. Rows that share it get each other's too, which only costs a closer look.
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"),
     )
     summaries = store(
         texts.mapInPandas(
-            _summaries, "own_id long, text_hash long, n_words long, words_sha256 string, anchors array<long>"
+            _summaries, "own_id long, text_hash long, key long, n_words long, words_sha256 string, anchors array<long>"
         ),
         "phrase-anchors",
     )
     # Sorting by document as well spreads an anchor that many documents hold over several tasks.
     recurring = (
-        summaries.select(F.explode("anchors").alias("anchor"), "own_id", "text_hash")
-        .repartitionByRange("anchor", "own_id", "text_hash").sortWithinPartitions("anchor")
-        .mapInArrow(_recurring, "anchor long, own_id long, text_hash long")
-        .groupBy("own_id", "text_hash").agg(F.collect_list("anchor").alias("recurring"))
+        summaries.select(F.explode("anchors").alias("anchor"), "key")
+        .repartitionByRange("anchor", "key").sortWithinPartitions("anchor")
+        .mapInArrow(_recurring, "anchor long, key long")
+        .groupBy("key").agg(F.collect_list("anchor").alias("recurring"))
     )
     row = ["own_id", "text_hash"]
-    touched = store(texts.join(recurring.hint("shuffle_hash"), row).select(*row, "text", "recurring"), "repeating-texts")
+    touched = store(texts.join(recurring.hint("shuffle_hash"), "key").select(*row, "text", "recurring"), "repeating-texts")
     passages = store(
         touched.mapInPandas(
             _passages, "own_id long, text_hash long, start long, anchor long, passage binary, words binary"
@@ -271,8 +278,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         "passages",
     )
     located = store(
-        passages.select("anchor", "passage", "words", "own_id")
-        .mapInPandas(_distinct, "anchor long, passage binary, words binary, first_id long, last_id long")
+        passages.select("anchor", "words", "own_id")
+        .mapInPandas(_distinct, "anchor long, words binary, first_id long, last_id long")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInPandas(_locate, "passage binary, firsts array<long>"),
         "located-passages",
@@ -288,12 +295,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         .mapInPandas(
             _kept_words, "own_id long, text_hash long, n_removed long, spans array<array<int>>, kept_text binary"
         )
-        .dropDuplicates(row)
+        .withColumn("kept_sha256", F.sha2("kept_text", 256)).dropDuplicates(row)
     )
     return summaries.drop("anchors").join(changed, row, "left").select(
         F.when(F.col("own_id") != NO_ID, F.col("own_id")).cast(dict(documents.dtypes)["doc_id"]).alias("doc_id"),
         "n_words", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("spans", F.array().cast("array<array<int>>")).alias("spans"),
         F.col("kept_text").cast("string").alias("kept_text"),
-        F.coalesce(F.sha2("kept_text", 256), "words_sha256").alias("kept_sha256"),
+        F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256"),
     )
