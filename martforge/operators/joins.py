@@ -50,17 +50,22 @@ def frequent_keys(df: DataFrame, column: str, support: float = HOT_KEY_SUPPORT)
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     hot_keys: list, spread: Column, salts: int = SALTS) -> DataFrame:
+                     hot_keys: list, spread: Column, salts: int = SALTS,
+                     also: Column | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, splitting hot keys ``salts`` ways.
 
     Rows of ``left`` with a hot key are spread over ``salts`` sub-keys by
     ``spread`` (a deterministic column such as a hash of a unique id, so a
     retried task salts its rows the same way); the matching ``right`` rows
     are copied once per sub-key. Other keys join as usual on sub-key 0, and
-    NULL keys skip the join. The result equals the plain left join.
+    NULL keys skip the join. The result equals the plain left join. ``also``
+    is a further condition on both sides, such as a range.
     """
+    same = F.col(left_key) == F.col(right_key)
+    if also is not None:
+        same = same & also
     if not hot_keys:
-        return left_join_outside_nulls(left, right, F.col(left_key), F.col(left_key) == F.col(right_key))
+        return left_join_outside_nulls(left, right, F.col(left_key), same)
     hot = F.array(*[F.lit(k) for k in hot_keys])
     salted_left = left.withColumn(
         "__salt", F.when(F.array_contains(hot, F.col(left_key)), F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)))
@@ -69,5 +74,5 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     salted_right = right.withColumn("__rsalt", F.explode(copies))
     joined = left_join_outside_nulls(
         salted_left, salted_right, F.col(left_key),
-        (F.col(left_key) == F.col(right_key)) & (F.col("__salt") == F.col("__rsalt")))
+        same & (F.col("__salt") == F.col("__rsalt")))
     return joined.drop("__salt", "__rsalt")

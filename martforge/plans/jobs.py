@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martforge.phases import run_phase
-from martforge.plans import (audits, batch, bronze, forecast, quarantine, reports, risk_model, schema_tests, silver,
-                             suites)
+from martforge.plans import (audits, batch, bronze, forecast, quarantine, reach, reports, risk_model, schema_tests,
+                             silver, suites)
 from martforge.plans.context import Pipeline
 from martforge.session import new_run_dir, storage_root
 from martforge.sources import fx
@@ -419,3 +419,10 @@ FORECAST_WEEKS = 8
 def demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Forecast and actual weekly units per product category."""
     return forecast.demand_forecast(Pipeline(spark, landing_dir).order_lines, FORECAST_FROM, FORECAST_WEEKS)
+
+
+def customers_in_any_period(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store a customer sketch per order day, and estimate from them how many customers each span of months had."""
+    path = new_run_dir(spark, "customer_sketches")
+    write_overwrite(reach.daily_customer_sketches(Pipeline(spark, landing_dir).order_lines), path)
+    return reach.customers_by_months(spark.read.parquet(path))

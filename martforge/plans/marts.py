@@ -116,6 +116,29 @@ def fct_orders(stg_orders: DataFrame, dim_customers_df: DataFrame,
     return joined.select(*FCT_ORDER_COLUMNS, "customer_segment", "lifetime_value_usd")
 
 
+def orders_with_customer_at_order_time(stg_orders: DataFrame, customer_snapshot: DataFrame,
+                                       hot_customers: list[str] | None = None) -> DataFrame:
+    """Each order with the customer version that was valid at its time, from the type 2 history.
+
+    A version holds from ``valid_from`` up to, but not including, ``valid_to``,
+    so an order always meets one version at most, also at the instant of a
+    change. A customer's first version also covers the time before it, since
+    histories start later than orders. Orders without a time or a customer keep
+    NULLs. ``hot_customers`` are split across tasks as in ``fct_orders``.
+    """
+    history = Window.partitionBy("customer_id").orderBy("valid_from")
+    versions = (customer_snapshot.where(F.col("customer_id").isNotNull())
+                .select(F.col("customer_id").alias("__cid"), "customer_segment", "city", "state", "country",
+                        "valid_from", F.col("valid_to").alias("__to"),
+                        (F.row_number().over(history) == 1).alias("__first")))
+    valid = ((F.col("__first") | (F.col("valid_from") <= F.col("order_date")))
+             & (F.col("__to").isNull() | (F.col("order_date") < F.col("__to"))) & F.col("order_date").isNotNull())
+    orders = stg_orders.select("order_id", "customer_id", "order_date", "order_value_usd")
+    joined = salted_left_join(orders, versions, "customer_id", "__cid", hot_customers or [],
+                              F.xxhash64("order_id", "order_date"), also=valid)
+    return joined.drop("__cid", "__to", "__first")
+
+
 def fct_returns(stg_order_returns: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Each return with its order's customer, value and place, and the refund percentage."""
     orders = stg_orders.select(

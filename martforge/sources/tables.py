@@ -8,6 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
+# Spark's errors for a location that is missing, and for one without files to read a schema from.
+NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class EmptyLocation(FileNotFoundError):
     """A table location holds no data files."""
 
@@ -21,6 +25,8 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException as exc:
+        if exc.getCondition() not in NO_FILES:
+            raise
         raise EmptyLocation(f"no table files at {path}") from exc
 
 
