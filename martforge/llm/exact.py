@@ -133,7 +133,10 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
         .select("doc_id", "text_sha256", "level", "name"),
         "identities",
     )
-    groups = named.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Read back from storage, so that a common text's rows are split over several tasks of the join.
+    groups = store(
+        named.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "copies"
+    )
     return named.join(groups, ["level", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
