@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences as words; # stands for a version number, which becomes part of the identifier.
+# Known licence sentences as words; # stands for a version number, which becomes part of the identifier, and [a|b] for either wording.
 SENTENCES = {
     "apache-grant": "licensed under the apache license version #",
     "apache-condition": "you may not use this file except in compliance with the license",
@@ -31,7 +31,7 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": "may be used to endorse or promote products derived from this software",
-    "bsd-provided": "this software is provided by the copyright holders and contributors as is",
+    "bsd-provided": "this software is provided by the [copyright holders|author|authors|regents] [and contributors as|as] is",
     "agpl-name": "gnu affero general public license version #",
     "lgpl-name": "gnu lesser general public license version #",
     "gpl-name": "gnu general public license version #",
@@ -40,11 +40,26 @@ SENTENCES = {
     "lgpl-grant": "under the terms of the gnu lesser general public license as published by the free software foundation",
     "library-grant": "under the terms of the gnu library general public license as published by the free software foundation",
     "gpl-version": "either version # of the license or at your option any later version",
+    "gpl-this-version": "version # of the license",
     "mpl-terms": "this source code form is subject to the terms of the mozilla public license v #",
     "cc-by-nc-sa": "licensed under cc by nc sa #",
     "cc-by-nc": "licensed under cc by nc #",
     "cc-by-sa": "licensed under cc by sa #",
     "cc-by": "licensed under cc by #",
+    "cc-by-nc-sa-name": "creative commons attribution noncommercial sharealike # [international|unported|generic] license",
+    "cc-by-nc-name": "creative commons attribution noncommercial # [international|unported|generic] license",
+    "cc-by-sa-name": "creative commons attribution sharealike # [international|unported|generic] license",
+    "cc-by-name": "creative commons attribution # [international|unported|generic] license",
+    "cc0-name": "cc0 # universal",
+    "zlib-permission": "permission is granted to anyone to use this software for any purpose including commercial applications",
+    "boost-name": "boost software license version #",
+    "eclipse-name": "eclipse public license #",
+    "spdx-apache": "spdx license identifier apache #",
+    "spdx-mit": "spdx license identifier mit",
+    "spdx-gpl-later": "spdx license identifier gpl # or later",
+    "spdx-gpl": "spdx license identifier gpl #",
+    "spdx-bsd-3": "spdx license identifier bsd 3 clause",
+    "spdx-bsd-2": "spdx license identifier bsd 2 clause",
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
 
@@ -63,6 +78,7 @@ RULES = [
     (("lgpl-grant", "gpl-version"), "LGPL-#-or-later"),
     (("library-grant", "gpl-version"), "LGPL-#-or-later"),
     (("gpl-grant", "gpl-version"), "GPL-#-or-later"),
+    (("gpl-grant", "gpl-this-version"), "GPL-#"),
     (("agpl-name",), "AGPL-#"),
     (("lgpl-name",), "LGPL-#"),
     (("gpl-name",), "GPL-#"),
@@ -71,18 +87,35 @@ RULES = [
     (("cc-by-nc",), "CC-BY-NC-#"),
     (("cc-by-sa",), "CC-BY-SA-#"),
     (("cc-by",), "CC-BY-#"),
+    (("cc-by-nc-sa-name",), "CC-BY-NC-SA-#"),
+    (("cc-by-nc-name",), "CC-BY-NC-#"),
+    (("cc-by-sa-name",), "CC-BY-SA-#"),
+    (("cc-by-name",), "CC-BY-#"),
+    (("cc0-name",), "CC0-#"),
+    (("zlib-permission",), "Zlib"),
+    (("boost-name",), "BSL-#"),
+    (("eclipse-name",), "EPL-#"),
+    (("spdx-apache",), "Apache-#"),
+    (("spdx-mit",), "MIT"),
+    (("spdx-gpl-later",), "GPL-#-or-later"),
+    (("spdx-gpl",), "GPL-#"),
+    (("spdx-bsd-3",), "BSD-3-Clause"),
+    (("spdx-bsd-2",), "BSD-2-Clause"),
     (("public-domain",), "Unlicense"),
 ]
 
 # Every known sentence holds one of these. They are single words, which no line break or comment mark can part.
-HINTS = ("licens", "permission", "copyright", "redistribution", "provided", "endorse", "unencumbered")
-# The dot in "v. 2.0" ends no sentence, even where a line ends after it.
-SENTENCE_END = re.compile(r"(?!(?<=\bv)\.[^a-z0-9]+\d)[.!?;:]+(?=\s|$)")
+HINTS = ("licens", "permission", "copyright", "redistribution", "provided", "endorse", "unencumbered", "universal")
+# The dot in "v. 2.0" ends no sentence, even where a line ends after it, and neither does the colon of a licence tag.
+SENTENCE_END = re.compile(r"(?!(?<=\bv)\.[^a-z0-9]+\d)(?<!license-identifier)[.!?;:]+(?=\s|$)")
+# What stands before a sentence that says the opposite.
+NEGATED = re.compile(r"\b(?:not|never|no longer|isn t|aren t)$")
 NOT_WORD = re.compile(r"[^a-z0-9.]+|\.(?!\d)")
 
 
 def _pattern(name: str, sentence: str) -> str:
     words = re.escape(sentence).replace(r"\#", r"(?:v |version )?v?\d+(?:\.\d+)*").replace("#", r"v?\d+(?:\.\d+)*")
+    words = words.replace(r"\[", "(?:").replace(r"\|", "|").replace(r"\]", ")")
     return f"(?P<{name.replace('-', '_')}>{words})"
 
 
@@ -95,10 +128,13 @@ def sentence_ids(text: str) -> list[tuple[str, str]]:
     found = []
     for sentence in SENTENCE_END.split(text.lower()):
         if any(hint in sentence for hint in HINTS):
-            for match in KNOWN.finditer(" ".join(NOT_WORD.sub(" ", sentence).split())):
+            words = " ".join(NOT_WORD.sub(" ", sentence).split())
+            for match in KNOWN.finditer(words):
+                if NEGATED.search(words[:match.start()].rstrip()):
+                    continue
                 name = match.lastgroup.replace("_", "-")
-                version = VERSION.search(match[0]) if "#" in SENTENCES[name] else None
-                found.append((name, version[0] if version else ""))
+                version = VERSION.findall(match[0]) if "#" in SENTENCES[name] else None
+                found.append((name, version[-1] if version else ""))
     return found
 
 

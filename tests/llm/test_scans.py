@@ -133,9 +133,30 @@ STANDARD_NOTICES = [
     ("This work is licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
     ("This work is licensed under CC BY 4.0.", "CC-BY-4.0"),
     ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    (GNU_HEADER.format("General Public License", "2").replace("either version 2", "version 2").split(", or (at")[0] + ".", "GPL-2"),
+    ("This work is under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC-BY-NC-SA-4.0"),
+    ("This work is under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("This work is under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Dedicated under CC0 1.0 Universal.", "CC0-1.0"),
+    ("Permission is granted to anyone to use this software for any purpose, including commercial applications.", "Zlib"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ("made available under the terms of the Eclipse Public License v2.0", "EPL-2.0"),
+    ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+    ("SPDX-License-Identifier: MIT", "MIT"),
+    ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0-or-later"),
+    ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+    ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+    (BSD_NOTICE.format("").replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "AUTHOR"), "BSD-2-Clause"),
+    (BSD_NOTICE.format("").replace("COPYRIGHT HOLDERS", "REGENTS"), "BSD-2-Clause"),
 ]
 
 
+def test_a_denied_licence_is_none():
+    assert sentence_ids("This file is not licensed under the Apache License, Version 2.0.") == []
+
+
 def test_standard_notice_of_every_rule():
     assert [match_rules(sentence_ids(notice)) for notice, _ in STANDARD_NOTICES] == [([name], []) for _, name in STANDARD_NOTICES]
     used = {tuple(name for name, _ in sentence_ids(notice)) for notice, _ in STANDARD_NOTICES}
