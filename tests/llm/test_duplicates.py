@@ -38,9 +38,9 @@ def test_dropping_exact_duplicates_keeps_columns_and_one_of_each_text(documents)
     table = documents(ROWS)
     kept = drop_exact_duplicates(table)
     assert kept.columns == table.columns
-    # Rows that repeat id and text stay together.
+    # Of rows that repeat id and text, one stays.
     expected = [(2, "same"), (3, "same "), (5, ""), (7, LONG), (8, LONG + "x"), (None, "alone")]
-    expected += [(9, "twice"), (9, "twice"), (9, "other"), (11, "é" * 5000), (12, "x" + "é" * 5000)]
+    expected += [(9, "twice"), (9, "other"), (11, "é" * 5000), (12, "x" + "é" * 5000)]
     assert sorted(str(tuple(x)) for x in kept.select("doc_id", "text").collect()) == sorted(map(str, expected))
 
 
