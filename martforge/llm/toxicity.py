@@ -54,6 +54,18 @@ def phrases(texts: DataFrame, size: int, *others: str) -> DataFrame:
     return texts.select(*others, phrase).select(*others, "phrase.*").filter("word is not null")
 
 
+def word_contexts(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """How many different words precede each ``known`` word in all documents, about.
+
+    Words that no class knows well are one group without a name, whose words are told apart with what precedes them.
+    ``known`` is part of what the driver gathers for the model, so each task can hold it. That way the
+    words of the documents are counted where they are read, and only counts are shuffled.
+    """
+    known = F.broadcast(known.select("word", F.col("word").alias("known")))
+    contexts = F.approx_count_distinct(F.xxhash64("previous", "word"), CONTEXT_ERROR).cast("double")
+    return phrases(documents, 2).join(known, "word", "left").groupBy("known").agg(contexts.alias("contexts"))
+
+
 @dataclass
 class ToxicityModel:
     """Log-likelihood ratios of the toxic to the ordinary model, by place in ``words``.
@@ -161,12 +173,7 @@ def fit_toxicity(
         .filter((most > DISCOUNT) | (F.col("in_pair") > PAIR_DISCOUNT)),
         "class-words",
     )
-    # Words that no class knows well are one group, whose words are told apart with what precedes them.
-    contexts = (
-        phrases(documents, 2).join(known.select("word", F.col("word").alias("known")), "word", "left").groupBy("known")
-        .agg(F.approx_count_distinct(F.xxhash64("previous", "word"), CONTEXT_ERROR).cast("double").alias("contexts"))
-    )
-    contexts = store(contexts, "word-contexts")
+    contexts = store(word_contexts(documents, known), "word-contexts")
     totals = {**pairs.agg(*follows).first().asDict(), "contexts": contexts.agg(F.sum("contexts")).first()[0] or 0.0}
     words = known.join(contexts.withColumnRenamed("known", "word"), "word")
     often = pairs.filter(most > PAIR_DISCOUNT)

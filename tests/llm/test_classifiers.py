@@ -9,7 +9,7 @@ import pytest
 
 from martforge.llm.labelled import fit_logistic, held_out
 from martforge.llm.quality import fit_quality
-from martforge.llm.toxicity import fit_toxicity, phrases
+from martforge.llm.toxicity import fit_toxicity, phrases, word_contexts
 
 WORDS = ["river", "stone", "walks", "green", "slowly", "under", "bridge", "morning", "letter", "window", "garden", "quiet"]
 ODD_TEXTS = [(10_001, None), (10_002, ""), (10_003, "   "), (10_004, "stone " * 300_000), (None, "river"), (10_001, "é")]
@@ -122,3 +122,18 @@ def test_copies_of_a_text_do_not_make_its_words_toxic(spark):
     asked = spark.createDataFrame([("w1 grübbo w2",), ("w3 rare3 rare4 w2",), ("w3 friend",)], "text string")
     scores = [row[0] for row in asked.select(model.score("text")).collect()]
     assert scores[0] > scores[1] == scores[2]
+
+
+def test_words_are_counted_where_they_are_read(spark, documents):
+    table = documents([(1, "red stone, red river"), (2, "old river"), (3, None)])
+    known = spark.createDataFrame([("river", 4.0), ("stone", 5.0)], "word string, ordinary double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        contexts = word_contexts(table, known)
+        plan = contexts._jdf.queryExecution().executedPlan().toString()
+        found = {row.known: row.contexts for row in contexts.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found == {"river": 2, "stone": 1, None: 4}
