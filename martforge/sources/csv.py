@@ -14,6 +14,10 @@ from martforge.sources.tables import observe_rows
 # Cell texts read as NULL in addition to an empty unquoted field.
 NULL_MARKERS = ("NA", "None", "null", "NaN")
 
+# Fields may hold line breaks, so a file is read by one task. This keeps files small however large the tasks
+# that write them.
+MOST_ROWS_PER_FILE = 100_000
+
 # Stands in for a quoted empty field while reading, so it is not confused
 # with NULL; no landing text contains this character.
 _EMPTY_SENTINEL = "\u0000"
@@ -34,6 +38,7 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> int:
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .option("encoding", encoding)
+       .option("maxRecordsPerFile", MOST_ROWS_PER_FILE)
        .csv(path))
     return int(observation.get["rows"])
 

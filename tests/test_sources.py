@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martforge.plans.batch import fx_rates_ingest, landing_extract, read_daily_documents
 from martforge.schemas import ORDER_RETURNS
+from martforge.sources import csv
 from martforge.sources.csv import NULL_MARKERS, read_csv, write_csv
 from martforge.sources.fx import filtered_documents, run_day_rates, write_daily_documents
 from martforge.sources.tables import EmptyLocation, read_table
@@ -32,6 +33,16 @@ def test_csv_round_trip_keeps_nulls_empty_text_and_spaces(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(ODD_RETURNS)
 
 
+def test_csv_of_one_large_task_is_several_files(spark, monkeypatch):
+    monkeypatch.setattr(csv, "MOST_ROWS_PER_FILE", 3)
+    df = spark.createDataFrame(ODD_RETURNS * 2, ORDER_RETURNS).coalesce(1)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "returns")
+    assert write_csv(df, path) == 8
+    back = read_csv(spark, path, ORDER_RETURNS)
+    assert len(back.inputFiles()) == 3
+    assert sorted(map(tuple, back.collect()), key=lambda row: row[0]) == sorted(ODD_RETURNS * 2, key=lambda row: row[0])
+
+
 def test_csv_null_markers_and_failfast(spark):
     df = spark.createDataFrame(ODD_RETURNS, ORDER_RETURNS)
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "returns")
