@@ -10,6 +10,7 @@ the passages through them, which finds every occurrence of every run by its exac
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -109,6 +110,16 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(same[1:] | same[:-1]))
 
 
+def deflated(text: str) -> Column:
+    """Texts as they are shuffled and stored, in less room than Spark's own fast compression leaves them."""
+
+    @F.pandas_udf("binary")
+    def deflate(texts: pd.Series) -> pd.Series:
+        return texts.map(zlib.compress, na_action="ignore")
+
+    return deflate(text)
+
+
 def name(words: bytes) -> bytes:
     """A short name of a passage, by which its occurrences find what is known of it."""
     return hashlib.md5(words).digest()
@@ -121,7 +132,7 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for own_id, text_hash, text, recurring in batch.itertuples(index=False):
             recurring = np.sort(recurring)
-            for start, words in blocks(text):
+            for start, words in blocks(zlib.decompress(text)):
                 line = b" ".join(words)
                 anchor, begin, end = hashes.anchors(line)
                 if not len(anchor):
@@ -228,7 +239,7 @@ def _kept_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for own_id, text_hash, text, runs in batch.itertuples(index=False):
-            words = [word for piece in pieces(text) for word in piece.split()]
+            words = [word for piece in pieces(zlib.decompress(text)) for word in piece.split()]
             change = np.zeros(len(words) + 1, np.int64)
             np.add.at(change, runs, 1)
             np.add.at(change, runs + WINDOW_WORDS, -1)
@@ -270,7 +281,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         .groupBy("key").agg(F.collect_list("anchor").alias("recurring"))
     )
     row = ["own_id", "text_hash"]
-    touched = store(texts.join(recurring.hint("shuffle_hash"), "key").select(*row, "text", "recurring"), "repeating-texts")
+    touched = store(
+        texts.withColumn("text", deflated("text")).join(recurring.hint("shuffle_hash"), "key").select(*row, "text", "recurring"),
+        "repeating-texts",
+    )
     passages = store(
         touched.mapInPandas(
             _passages, "own_id long, text_hash long, start long, anchor long, passage binary, words binary"

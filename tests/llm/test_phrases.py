@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
 
-from martforge.llm.phrases import WINDOW_WORDS, first_documents, repeated_passages
+from martforge.llm.phrases import WINDOW_WORDS, deflated, first_documents, repeated_passages
 
 
 def plain_result(rows: list) -> list:
@@ -68,5 +69,13 @@ def test_automaton_finds_the_first_document_of_every_run():
     assert first_documents(passages) == expected
 
 
+def test_texts_are_shuffled_in_less_room(spark):
+    text = " ".join(f"word{place * place % 97}" for place in range(300)).encode()
+    rows = spark.createDataFrame([(1, text), (2, b""), (3, None)], "place int, text binary")
+    packed = {row.place: row.packed for row in rows.select("place", deflated("text").alias("packed")).collect()}
+    assert len(packed[1]) < len(text) / 2
+    assert zlib.decompress(packed[1]) == text and zlib.decompress(packed[2]) == b"" and packed[3] is None
+
+
 def test_repeats_of_no_documents(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
